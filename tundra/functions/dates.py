@@ -14,13 +14,13 @@ def calendar_date(text: Column) -> Column:
 
     ``20090230``, ``20019999`` and ``-9999999`` all give NULL.
     """
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def month_start(date_text: Column) -> Column:
     """First day of the month named by the first six characters of a ``yyyyMMdd`` date."""
     ym = F.substring(date_text, 1, 6)
-    return F.when(ym.rlike("^[0-9]{6}$"), F.try_to_date(F.concat(ym, F.lit("01")), F.lit("yyyyMMdd")))
+    return F.when(ym.rlike("^[0-9]{6}$"), F.try_to_date(F.concat(ym, F.lit("01")), "yyyyMMdd"))
 
 
 def next_month_start(date_text: Column) -> Column:
