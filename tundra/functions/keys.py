@@ -24,7 +24,7 @@ def month_text(date: Column | str = "date") -> Column:
 def four_digit_year(text: Column) -> Column:
     """The trimmed text as an int when it is exactly four digits, else NULL."""
     t = F.trim(text)
-    return F.when(t.rlike("^[0-9]{4}$"), t.cast("int"))
+    return F.when(t.rlike("^[0-9]{4}$"), t.try_cast("int"))
 
 
 def is_blank(text: Column) -> Column:

@@ -54,7 +54,7 @@ def _temperature_emissions(readings: DataFrame, countries: DataFrame, emissions:
     extra = SUM_COLUMNS if keep_sums else []
     return joined.select(
         F.upper("country").alias("country"),
-        F.col("year").cast("int").alias("year"),
+        F.col("year").try_cast("int").alias("year"),
         "tmax_avg",
         "tmin_avg",
         *MEASURES,
@@ -229,7 +229,7 @@ def touched_keys(arrivals: DataFrame, countries: DataFrame) -> tuple[DataFrame,
     """(code, year) pairs the arriving readings touch, and the panel keys they map to."""
     codes = arrivals.select(country_code().alias("code"), year_text().alias("year")).distinct()
     keys = codes.join(temperature.country_names(countries), "code").select(
-        F.upper("country").alias("country"), F.col("year").cast("int").alias("year")
+        F.upper("country").alias("country"), F.col("year").try_cast("int").alias("year")
     ).distinct()
     return codes, keys
 

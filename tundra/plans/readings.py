@@ -217,7 +217,7 @@ def write_by_year(readings: DataFrame, target: str, mode: str = "overwrite") ->
     split across tasks by date; rows are stored sorted by station and date,
     which tightens Parquet statistics for station and date filters.
     """
-    out = readings.withColumn("year", year_text().cast("int"))
+    out = readings.withColumn("year", year_text().try_cast("int"))
     (
         out.repartitionByRange("year", "station", "date")
         .sortWithinPartitions("year", "station", "date")

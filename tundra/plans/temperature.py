@@ -159,7 +159,7 @@ def station_annual_temperature(readings: DataFrame) -> DataFrame:
     """Mean and row count per station, year and element."""
     return (
         clean_temperatures(readings)
-        .groupBy("station", year_text().cast("int").alias("year"), "observation")
+        .groupBy("station", year_text().try_cast("int").alias("year"), "observation")
         .agg(F.sum("value").alias("s"), F.count("value").alias("n"))
         .select("station", "year", "observation", tenths_mean(F.col("s"), F.col("n")).alias("mean_c"), "n")
     )
@@ -239,7 +239,7 @@ def country_temperature_anomaly(
         "country", "year", ((F.col("tmax_avg") + F.col("tmin_avg")) / 2).alias("t")
     )
     baseline = (
-        t.where(F.col("year").cast("int").between(first_year, last_year))
+        t.where(F.col("year").try_cast("int").between(first_year, last_year))
         .groupBy("country")
         .agg(F.avg("t").alias("baseline"))
     )
