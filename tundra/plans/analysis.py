@@ -141,14 +141,19 @@ FROM y LEFT JOIN y b ON b.year = y.year - 1
 
 
 def emission_yearly_changes(panel: DataFrame, start: int = 2005, end: int = 2014, gases=GASES) -> DataFrame:
-    """Per country, gas and year in [start, end]: the value and its change from year - 1."""
+    """Per country, gas and year in [start, end]: the value and its change from year - 1.
+
+    The previous year is found by an equi-join on (country, gas, year - 1), so
+    a gap in the years gives NULL rather than a change over two years.
+    """
     long = gases_long(panel.where(F.col("year").between(start, end)), ["country", "year"], gases)
-    w = Window.partitionBy("country", "gas").orderBy("year")
-    prev_year, prev_value = F.lag("year").over(w), F.lag("value").over(w)
-    change = F.when(
-        prev_year == F.col("year") - 1, F.col("value").cast("double") - prev_value.cast("double")
+    prev = long.select(
+        "country", "gas", (F.col("year") + 1).alias("year"), F.col("value").alias("prev_value")
+    )
+    change = F.col("value").cast("double") - F.col("prev_value").cast("double")
+    return long.join(prev, ["country", "gas", "year"], "left").select(
+        "country", "gas", "year", "value", change.alias("change")
     )
-    return long.select("country", "gas", "year", "value", change.alias("change"))
 
 
 EMISSION_YEARLY_CHANGES_SQL = f"""
