@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Written in place of NULL in delimited text; empty text is written quoted ("").
-TEXT_NULL = ""
+# Written in place of NULL in delimited text (the common \N convention), so that
+# NULL stays distinct from empty text, which is written quoted ("").
+TEXT_NULL = "\\N"
 
 CSV_ROUND_TRIP_OPTIONS = {
     "header": "true",
