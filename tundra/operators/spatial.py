@@ -10,8 +10,8 @@ Nearest neighbour: a point whose best candidate lies within chord ``h`` is
 resolved exactly (every closer target is also a candidate). The others go to
 the next level with ``h`` four times larger; at ``h >= 2`` the neighbourhood
 covers the sphere, so every point ends resolved. The first ``h`` is chosen from
-the target count so a cube holds about one target on average. Each level's
-result is checkpointed, so a level never recomputes the levels before it.
+the target count so a cube holds a few targets on average. Each level is
+materialised once, so a level never recomputes the levels before it.
 
 Distances are haversine great-circle distances (radius 6371 km); ties go to
 the lowest target id. Targets at the same position collapse to their lowest id
@@ -21,7 +21,9 @@ first, which also bounds the work at heavily repeated positions.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,18 +60,29 @@ def _replicate(targets: DataFrame, h: float) -> DataFrame:
 
 
 def first_cell_size(n_targets: int) -> float:
-    """Cube side giving about one target per cube on average (a cube meets ~1.5 h^2 of the sphere)."""
+    """Cube side giving about four targets per cube on average (a cube meets ~1.5 h^2 of the sphere).
+
+    With that density a point finds a target within chord ``h`` with
+    probability about 1 - e^-8 on uniform data, so most points resolve at
+    the first level.
+    """
     if n_targets <= 0:
         return 2.0
-    return min(2.0, math.sqrt(4 * math.pi / (1.5 * n_targets)))
+    estimate = 2.0 * math.sqrt(4 * math.pi / (1.5 * n_targets))
+    # Snapped to a power of two: repeated searches then share generated code.
+    return min(2.0, 2.0 ** round(math.log2(estimate)))
 
 
 def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id") -> DataFrame:
     """For each distinct (lat, lon) of ``points``: the nearest target's id and distance.
 
-    ``points`` has columns ``lat``, ``lon``; ``targets`` has ``target_id``
-    (renamed from ``target_id``), ``lat``, ``lon``. Rows with NULL coordinates
-    are ignored. Returns (lat, lon, target_id, distance_km).
+    ``points`` has columns ``lat`` and ``lon``; ``targets`` has ``lat``,
+    ``lon`` and the id column named by ``target_id``. Rows with NULL
+    coordinates are ignored. Returns (lat, lon, target_id, distance_km).
+
+    Levels are persisted while the search runs (a lost block is recomputed
+    from its lineage); the final result is checkpointed to the shared folder,
+    and the cached levels are released before returning.
     """
     spark = points.sparkSession
     workspace.shared_dir(spark)
@@ -80,7 +93,8 @@ def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id")
         .groupBy("tlat", "tlon")
         .agg(F.min("tid").alias("tid"))
     )
-    tgt = _with_vector(tgt, "tlat", "tlon", "t").checkpoint()
+    tgt = _with_vector(tgt, "tlat", "tlon", "t").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [tgt]
     n_targets = tgt.count()
     pending = _with_vector(pts, "lat", "lon", "p")
     done = []
@@ -97,26 +111,23 @@ def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id")
                 )
             ).alias("b")
         )
+        resolved = F.col("b.tid").isNotNull() if last else F.coalesce(F.col("b.c") <= F.lit(h * (1 - EDGE_MARGIN)), F.lit(False))
         level = pending.join(best, ["lat", "lon"], "left").select(
-            "lat",
-            "lon",
-            "px",
-            "py",
-            "pz",
-            F.col("b.tid").alias("tid"),
-            F.col("b.d").alias("d"),
-            (F.col("b.c") <= F.lit(h * (1 - EDGE_MARGIN)) if not last else F.col("b.tid").isNotNull()).alias("ok"),
-        ).checkpoint()
+            "lat", "lon", "px", "py", "pz", F.col("b.tid").alias("tid"), F.col("b.d").alias("d"), resolved.alias("ok")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(level)
+        unresolved = level.agg(F.count(F.when(~F.col("ok"), 1)).alias("u")).first()["u"]
         done.append(level.where(F.col("ok")).select("lat", "lon", F.col("tid").alias(target_id), F.col("d").alias("distance_km")))
-        if last:
+        if last or unresolved == 0:
             break
-        pending = level.where(~F.coalesce(F.col("ok"), F.lit(False))).select("lat", "lon", "px", "py", "pz")
+        pending = level.where(~F.col("ok")).select("lat", "lon", "px", "py", "pz")
         h = min(2.0, h * 4)
-    if not done:
-        return spark.createDataFrame([], f"lat double, lon double, {target_id} string, distance_km double")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
+    if done:
+        out = reduce(lambda a, b: a.unionByName(b), done).checkpoint()
+    else:
+        out = spark.createDataFrame([], f"lat double, lon double, {target_id} string, distance_km double")
+    for df in cached:
+        df.unpersist()
     return out
 
 

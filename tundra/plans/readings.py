@@ -106,14 +106,21 @@ WHERE reason IS NOT NULL
 
 
 def run_readings_validation(spark: SparkSession, readings: DataFrame, countries: DataFrame, target: str) -> DataFrame:
-    """Write valid rows to ``target/clean`` and quarantined rows with reason to ``target/quarantine``.
+    """Split readings in one pass: valid rows to ``target/status=clean``, quarantined rows with reason to
+    ``target/status=quarantine``; each folder reads as its own table.
 
     Valid plus quarantined rows are exactly the input. Returns the quarantine table.
     """
-    classified = classify_readings(readings, countries)
-    files.write_parquet(classified.where(F.col("reason").isNull()).drop("reason"), f"{target}/clean")
-    files.write_parquet(classified.where(F.col("reason").isNotNull()), f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/quarantine")
+    classified = classify_readings(readings, countries).withColumn(
+        "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    )
+    files.write_parquet(classified, target, partition_by=["status"])
+    return spark.read.parquet(f"{target}/status=quarantine")
+
+
+def read_clean(spark: SparkSession, target: str) -> DataFrame:
+    """The valid rows written by ``run_readings_validation``."""
+    return spark.read.parquet(f"{target}/status=clean").drop("reason")
 
 
 def suspect_readings(readings: DataFrame, min_rows: int = 10, threshold: float = 4.0) -> DataFrame:

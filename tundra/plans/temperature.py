@@ -258,19 +258,21 @@ FROM t LEFT JOIN b ON t.country = b.country
 """
 
 
-def approx_station_count(readings: DataFrame, countries: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_station_count(readings: DataFrame, countries: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct stations per country and year (all readings rows).
 
-    Sketches run per code and year with map-side partial aggregation; a
-    station belongs to one code, so per-code estimates add up per name.
+    One HyperLogLog sketch per (code, year) is built with map-side partial
+    aggregation, the sketches of codes that share a country name are merged,
+    and the merged sketch is estimated. ``lg_k = 14`` gives a relative standard
+    error near 0.8%; small groups are counted exactly by the sketch.
     """
     by_code = readings.groupBy(country_code().alias("code"), year_text().alias("year")).agg(
-        F.approx_count_distinct("station", rsd).alias("approx")
+        F.hll_sketch_agg("station", lg_k).alias("sketch")
     )
     return (
         by_code.join(country_names(countries), "code")
         .groupBy("country", "year")
-        .agg(F.sum("approx").cast("double").alias("approx_stations"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_stations"))
     )
 
 

@@ -18,6 +18,7 @@ a transactional table format.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +66,20 @@ class KeyedTable:
         ``replace_keys`` (default: the batch's keys) lists the keys whose stored
         rows are removed before the batch rows are added.
         """
-        batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        self.check_unique(batch)
-        versions = self.versions()
-        current = self.read(versions[-1]) if versions else None
-        keys = (replace_keys if replace_keys is not None else batch).select(*self.keys).distinct()
-        merged = batch if current is None else current.join(keys, self.keys, "left_anti").unionByName(batch)
-        version = (versions[-1] + 1) if versions else 1
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v={version}")
+        # The batch is staged once as files, so the key check and the merge read
+        # it back instead of computing it twice; the staging folder is this
+        # call's own and is removed afterwards.
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
+        batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(staging)
+        try:
+            staged = self.spark.read.schema(self.schema).parquet(staging)
+            self.check_unique(staged)
+            versions = self.versions()
+            current = self.read(versions[-1]) if versions else None
+            keys = (replace_keys if replace_keys is not None else staged).select(*self.keys).distinct()
+            merged = staged if current is None else current.join(keys, self.keys, "left_anti").unionByName(staged)
+            version = (versions[-1] + 1) if versions else 1
+            merged.write.mode("errorifexists").parquet(f"{self.path}/v={version}")
+        finally:
+            fs.delete_own(self.spark, staging)
         return version

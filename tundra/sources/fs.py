@@ -81,3 +81,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder the calling job created itself in this run (staging output)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

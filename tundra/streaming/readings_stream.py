@@ -88,10 +88,9 @@ def month_deadline() -> F.Column:
     return day_start_micros(F.date_add(next_month_start(F.col("date")), GRACE_DAYS))
 
 
-def batch_partials(batch: DataFrame, countries: DataFrame, clock: int) -> DataFrame:
-    """Per (country, month) of one micro-batch: sums and counts of on-time rows, and late-row counts.
-
-    ``clock`` is the latest arrival (microseconds) seen by the stream so far.
+def batch_partials(batch: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per (country, month) of one micro-batch: sums and counts of on-time rows, late-row counts,
+    and the latest arrival (microseconds) among the group's rows, which advances the arrival clock.
     """
     clean = batch.where(F.col("qflag").isNull() & F.col("observation").isin(*TEMPERATURE_ELEMENTS))
     rows = clean.select(
@@ -101,18 +100,20 @@ def batch_partials(batch: DataFrame, countries: DataFrame, clock: int) -> DataFr
         "value",
         month_deadline().alias("deadline"),
         (F.unix_micros("received_at") >= month_deadline()).alias("late"),
+        F.unix_micros("received_at").alias("arrived"),
     )
     on_time = ~F.coalesce(F.col("late"), F.lit(False))
     aggs = []
     for e in TEMPERATURE_ELEMENTS:
         v = F.when(on_time & (F.col("observation") == e), F.col("value"))
         aggs += [F.sum(v).alias(f"{e.lower()}_sum"), F.count(v).alias(f"{e.lower()}_n")]
-    by_code = rows.groupBy("code", "month", "deadline").agg(*aggs, F.count(F.when(F.col("late"), 1)).alias("n_late"))
+    by_code = rows.groupBy("code", "month", "deadline").agg(
+        *aggs, F.count(F.when(F.col("late"), 1)).alias("n_late"), F.max("arrived").alias("clock")
+    )
     return (
         by_code.join(country_names(countries), "code")
         .groupBy("country", "month", "deadline")
-        .agg(*[F.sum(c).alias(c) for c in ("tmax_sum", "tmax_n", "tmin_sum", "tmin_n", "n_late")])
-        .withColumn("clock", F.lit(clock).cast("long"))
+        .agg(*[F.sum(c).alias(c) for c in ("tmax_sum", "tmax_n", "tmin_sum", "tmin_n", "n_late")], F.max("clock").alias("clock"))
         .select(*[f.name for f in PARTIAL_SCHEMA.fields])
     )
 
@@ -143,16 +144,10 @@ def monthly_country(
         try:
             tag = f"batch_id={batch_id}"
             late_readings(batch).write.mode("overwrite").parquet(f"{base}/quarantine/{tag}")
-            previous = spark.read.parquet(f"{base}/partials").where(F.col("batch_id") != batch_id) if fs.exists(
-                spark, f"{base}/partials"
-            ) else None
-            seen = [batch.agg(F.max(F.unix_micros("received_at"))).first()[0]]
-            if previous is not None:
-                seen.append(previous.agg(F.max("clock")).first()[0])
-            clock = max(c for c in seen if c is not None) if any(c is not None for c in seen) else 0
-            batch_partials(batch, countries, clock).write.mode("overwrite").parquet(f"{base}/partials/{tag}")
-            # Months whose deadline the arrival clock has passed are final; emit those not emitted before.
+            batch_partials(batch, countries).write.mode("overwrite").parquet(f"{base}/partials/{tag}")
             partials = spark.read.parquet(f"{base}/partials")
+            clock = partials.agg(F.max("clock")).first()[0] or 0
+            # Months whose deadline the arrival clock has passed are final; emit those not emitted before.
             months = monthly_from_partials(partials.where(F.col("deadline") <= F.lit(clock)))
             if fs.exists(spark, f"{base}/emitted"):
                 earlier = spark.read.parquet(f"{base}/emitted").where(F.col("batch_id") != batch_id)
@@ -244,8 +239,8 @@ WHERE rn = 1
 # ------------------------------------------------------- (spark, data_dir) entry points
 
 # Arrival batches a stored table is replayed in, and how many land before the restart.
-REPLAY_BATCHES = 4
-BEFORE_RESTART = 2
+REPLAY_BATCHES = 2
+BEFORE_RESTART = 1
 
 
 def _replay_with_restart(spark: SparkSession, data_dir: str, name: str, run) -> str:

@@ -33,12 +33,18 @@ def landing_batch(landing: str, index: int) -> str:
     return f"{landing.rstrip('/')}/batch-{index:05d}"
 
 
-def land_batches(readings: DataFrame, landing: str, bounds: list[dt.datetime], first: int, last: int) -> None:
-    """Write arrival intervals ``first`` .. ``last - 1`` as landing batches, one after another."""
+def land_batches(
+    readings: DataFrame, landing: str, bounds: list[dt.datetime], first: int, last: int, files_per_batch: int = 1
+) -> None:
+    """Write arrival intervals ``first`` .. ``last - 1`` as landing batches of ``files_per_batch`` files each.
+
+    A stream reading with ``maxFilesPerTrigger = files_per_batch`` then takes
+    one landing batch per micro-batch.
+    """
     received = F.col("received_at")
     for i in range(first, last):
         part = readings.where((received >= F.lit(bounds[i])) & (received < F.lit(bounds[i + 1])))
-        part.write.mode("errorifexists").parquet(landing_batch(landing, i))
+        part.repartition(files_per_batch).write.mode("errorifexists").parquet(landing_batch(landing, i))
 
 
 def landing_glob(landing: str) -> str:
