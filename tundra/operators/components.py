@@ -1,12 +1,18 @@
 """Connected components of an edge list, by label propagation with pointer jumping.
 
-Every node starts labelled with its own id. Each round takes, per node, the
-smallest label among itself and its neighbours (a grouped ``min``, combined
-map-side, so a hub node costs no more than its edges), then jumps each label
-to its label's label, which halves chain lengths round by round. Labels only
-decrease, and the loop stops when a round changes none; each round's labels
-are checkpointed so lineage stays one round deep. The final label of a node
-is the smallest id of its component.
+Only nodes with at least one edge take part in the rounds; every other node
+is its own component. Each such node starts labelled with its own id. Each
+round takes, per node, the smallest label among itself and its neighbours (a
+grouped ``min``, combined map-side, so a hub node costs no more than its
+edges), then jumps each label to its label's label, which halves chain
+lengths round by round. Labels only decrease, and the loop stops when a round
+changes none.
+
+Each round's labels, with a flag telling whether they changed, are written to
+the shared folder by one job, and the flag is counted from the written files.
+So the plan of a round never contains the rounds before it (it would otherwise
+grow fourfold per round), and a lost executor never sends the work back to
+the first round.
 """
 
 from __future__ import annotations
@@ -17,37 +23,43 @@ from pyspark.sql import functions as F
 from tundra import workspace
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component) for every node; ``edges`` has columns ``src`` and ``dst`` (either direction)."""
-    workspace.shared_dir(nodes.sparkSession)
-    both = (
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(id, component) for every node of ``nodes``; ``edges`` has columns ``src`` and ``dst`` (either direction).
+
+    The component is the smallest id in the node's component.
+    """
+    both = workspace.materialize(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "component-edges",
+    )
+    labels = workspace.materialize(
+        both.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label")), "component-labels"
     )
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         neighbour_min = (
             both.join(labels.select(F.col("id").alias("dst"), "label"), "dst")
             .groupBy(F.col("src").alias("id"))
             .agg(F.min("label").alias("nb"))
         )
-        hooked = labels.join(neighbour_min, "id", "left").select(
-            "id", F.least("label", F.coalesce("nb", "label")).alias("label")
+        hooked = labels.join(neighbour_min, "id").select(
+            "id", F.col("label").alias("old"), F.least("label", "nb").alias("label")
         )
         parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = hooked.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.select("id", F.col("label").alias("old")), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+            "id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
         )
-        labels = jumped
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        written = workspace.materialize(jumped.withColumn("changed", F.col("label") != F.col("old")), "component-labels")
+        labels = written.select("id", "label")
+        if written.where(F.col("changed")).limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return (
+        nodes.select("id")
+        .distinct()
+        .join(labels, "id", "left")
+        .select("id", F.coalesce("label", "id").alias("component"))
+    )

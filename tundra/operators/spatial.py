@@ -81,8 +81,8 @@ def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id")
     coordinates are ignored. Returns (lat, lon, target_id, distance_km).
 
     Levels are persisted while the search runs (a lost block is recomputed
-    from its lineage); the final result is checkpointed to the shared folder,
-    and the cached levels are released before returning.
+    from its lineage); the final result is written to the shared folder, and
+    the cached levels are released before returning.
     """
     spark = points.sparkSession
     workspace.shared_dir(spark)
@@ -123,7 +123,7 @@ def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id")
         pending = level.where(~F.col("ok")).select("lat", "lon", "px", "py", "pz")
         h = min(2.0, h * 4)
     if done:
-        out = reduce(lambda a, b: a.unionByName(b), done).checkpoint()
+        out = workspace.materialize(reduce(lambda a, b: a.unionByName(b), done), "nearest")
     else:
         out = spark.createDataFrame([], f"lat double, lon double, {target_id} string, distance_km double")
     for df in cached:

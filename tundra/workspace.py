@@ -32,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and return the read-back table.
+
+    One job computes and stores the rows; later use reads the files, so the
+    lineage before this point is never recomputed, even after an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
