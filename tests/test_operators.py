@@ -172,3 +172,30 @@ def test_wide_column_round_trip(spark, tmp_path):
     back = wide_column.read_wide(spark, catalog, str(tmp_path / "wide"))
     assert sorted(tuple(r)[1:] for r in back.collect()) == sorted(rows)
     assert back.select("row_key").distinct().count() == 2
+
+
+def test_outer_merge_on_shared_columns_and_rejects_none(spark):
+    from tundra.operators.joins import outer_merge
+
+    left = spark.createDataFrame([("a", 1), ("b", 2)], "k string, x int")
+    right = spark.createDataFrame([("b", 20), ("c", 30)], "k string, y int")
+    got = sorted(tuple(r) for r in outer_merge(left, right).collect())
+    assert got == [("a", 1, None), ("b", 2, 20), ("c", None, 30)]
+    with pytest.raises(ValueError):
+        outer_merge(left.select("x"), right.select("y"))
+
+
+def test_text_readers_and_sql_over_views(spark, tmp_path):
+    from tundra.sources import fixed_width, tables
+
+    parts = ["AB000000001", "12.5000".rjust(8), "-45.2500".rjust(9), "120.0".rjust(6), "ST", "STATION ONE".ljust(30), "GSN", "   ", "12345"]
+    (tmp_path / "stations.txt").write_text(" ".join(parts) + "\n", encoding="utf-8")
+    st = fixed_width.read_stations(spark, str(tmp_path / "stations.txt")).first()
+    assert (st.id, st.latitude, st.state, st.name, st.gsnflag, st.wmoid) == ("AB000000001", 12.5, "ST", "STATION ONE", "GSN", 12345)
+    (tmp_path / "t.csv").write_text("a,b\n1,x\n2,y\n", encoding="utf-8")
+    inferred = tables.read_csv_inferred(spark, str(tmp_path / "t.csv"))
+    assert dict(inferred.dtypes) == {"a": "int", "b": "string"}
+    (tmp_path / "t.tsv").write_text("1\tx\n2\ty\n", encoding="utf-8")
+    tsv = tables.read_headerless(spark, str(tmp_path / "t.tsv"), ["n", "s"])
+    out = tables.sql_over_views(spark, "SELECT s, count(*) AS c FROM t JOIN u USING (s) GROUP BY s", t=tsv, u=inferred.withColumnRenamed("b", "s"))
+    assert sorted(tuple(r) for r in out.collect()) == [("x", 1), ("y", 1)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tundra import schemas, workspace
 from tundra.functions.dates import calendar_date
+from tundra.functions.geo import coordinate_key
 from tundra.operators.ordering import with_position
 from tundra.sinks import files
 from tundra.sources import tables
@@ -219,7 +220,7 @@ def point_keys(glaciers: DataFrame) -> DataFrame:
     """Distinct centre points with a text key and the number of glaciers there."""
     pts = glaciers.where(F.col("CenLat").isNotNull() & F.col("CenLon").isNotNull())
     return pts.groupBy("CenLat", "CenLon").agg(F.count_distinct("RGIId").alias("n_glaciers")).select(
-        F.concat(F.col("CenLat").cast("string"), F.lit(","), F.col("CenLon").cast("string")).alias("coord_key"),
+        coordinate_key(F.col("CenLat"), F.col("CenLon")).alias("coord_key"),
         "CenLat",
         "CenLon",
         "n_glaciers",

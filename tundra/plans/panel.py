@@ -321,10 +321,8 @@ def vehicles_merge_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cars table, merge it with the temperature-emissions rows, store and return the merge."""
     r, c, e, v = _sources(spark, data_dir)
     base = workspace.fresh_dir(spark, "vehicles-merge")
-    files.write_parquet(cars_table(v), f"{base}/cars")
-    cars = spark.read.parquet(f"{base}/cars")
-    files.write_parquet(vehicles_merge(temperature_emissions_join(r, c, e), cars), f"{base}/merged")
-    return spark.read.parquet(f"{base}/merged")
+    cars = files.store_table(cars_table(v), f"{base}/cars")
+    return files.store_table(vehicles_merge(temperature_emissions_join(r, c, e), cars), f"{base}/merged")
 
 
 def panel_key_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:

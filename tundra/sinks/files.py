@@ -35,6 +35,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer.parquet(path)
 
 
+def store_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store a query result as a Parquet table at ``path`` and return a scan of the stored table."""
+    write_parquet(df, path, mode=mode)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_delimited(
     df: DataFrame,
     path: str,

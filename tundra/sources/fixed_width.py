@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -51,6 +51,16 @@ def parse_field(line: Column, field: Field) -> Column:
     return text.try_cast(field.kind)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A fixed-width text file as one ``line`` column (one row per line)."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_stations(spark: SparkSession, path: str, layout=STATION_LAYOUT) -> DataFrame:
+    """The typed station catalogue from a fixed-width text file."""
+    return parse_stations(read_lines(spark, path), layout)
+
+
 def parse_stations(lines: DataFrame, layout=STATION_LAYOUT, line_col: str = "line") -> DataFrame:
     """Typed station catalogue: one row per distinct line, fields per ``layout``."""
     line = F.col(line_col)

@@ -49,6 +49,27 @@ def read_table(
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Delimited text whose header names the columns and whose types are inferred from the data.
+
+    Inference reads the data an extra time; jobs on large inputs should pass a fixed schema instead.
+    """
+    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
+
+
+def read_headerless(spark: SparkSession, path: str, names: list[str], sep: str = "\t") -> DataFrame:
+    """Headerless delimited text with the given column names, all columns as text."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return read_table(spark, path, schema, fmt="csv", header=False, sep=sep)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword and run ``sql`` over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder holding one Parquet file per table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
