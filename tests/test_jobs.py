@@ -120,7 +120,7 @@ def test_approx_percentiles_within_rank_tolerance(spark, sf):
 
 
 def _panel_frame(spark, sf):
-    return panel.country_year_panel(*panel._sources(spark, sf))
+    return panel.country_year_panel(*panel.source_tables(spark, sf))
 
 
 def test_pooled_regression_matches_least_squares(spark, sf):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tundra import schemas, workspace
 from tundra.operators import stats
 from tundra.operators.reshape import measures_long
-from tundra.plans.panel import COUNTRY_YEAR_PANEL_SQL, country_year_panel, _sources
+from tundra.plans.panel import COUNTRY_YEAR_PANEL_SQL, country_year_panel, source_tables
 from tundra.sinks import files
 
 GASES = schemas.GAS_TOTALS
@@ -340,7 +340,7 @@ def apply_country_models(panel: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return country_year_panel(*_sources(spark, data_dir))
+    return country_year_panel(*source_tables(spark, data_dir))
 
 
 def vehicles_temperature_association_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def complexes(glaciers: DataFrame, km: float = COMPLEX_KM) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- oracle SQL
+# ------------------------------------------------ SQL statements of the results
 
 
 def _hv(lat1: str, lon1: str, lat2: str, lon2: str) -> str:

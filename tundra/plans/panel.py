@@ -294,7 +294,7 @@ def run_panel_job(
 # ------------------------------------------------------- (spark, data_dir) entry points
 
 
-def _sources(spark: SparkSession, data_dir: str):
+def source_tables(spark: SparkSession, data_dir: str):
     return (
         tables.readings(spark, data_dir),
         tables.country_codes(spark, data_dir),
@@ -304,39 +304,39 @@ def _sources(spark: SparkSession, data_dir: str):
 
 
 def country_year_panel_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return country_year_panel(*_sources(spark, data_dir))
+    return country_year_panel(*source_tables(spark, data_dir))
 
 
 def temperature_emissions_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    r, c, e, _ = _sources(spark, data_dir)
+    r, c, e, _ = source_tables(spark, data_dir)
     return temperature_emissions_join(r, c, e)
 
 
 def vehicles_country_only_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    r, c, e, v = _sources(spark, data_dir)
+    r, c, e, v = source_tables(spark, data_dir)
     return vehicles_country_only_join(temperature_emissions_join(r, c, e), v)
 
 
 def vehicles_merge_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cars table, merge it with the temperature-emissions rows, store and return the merge."""
-    r, c, e, v = _sources(spark, data_dir)
+    r, c, e, v = source_tables(spark, data_dir)
     base = workspace.fresh_dir(spark, "vehicles-merge")
     cars = files.store_table(cars_table(v), f"{base}/cars")
     return files.store_table(vehicles_merge(temperature_emissions_join(r, c, e), cars), f"{base}/merged")
 
 
 def panel_key_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_key_coverage(*_sources(spark, data_dir))
+    return panel_key_coverage(*source_tables(spark, data_dir))
 
 
 def panel_documents_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = country_year_panel(*_sources(spark, data_dir), keep_sums=True)
+    panel = country_year_panel(*source_tables(spark, data_dir), keep_sums=True)
     return export_documents(spark, panel, workspace.fresh_dir(spark, "panel-documents"))
 
 
 def panel_keyed_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """First batch: 2005-2009 rows with cars set to 0; second batch: the full panel."""
-    panel = country_year_panel(*_sources(spark, data_dir)).cache()
+    panel = country_year_panel(*source_tables(spark, data_dir)).cache()
     try:
         table = keyed_panel(spark, workspace.fresh_dir(spark, "panel-keyed"))
         table.upsert(panel.where(F.col("year").between(2005, 2009)).withColumn("cars_in_use", F.lit(0)))
@@ -348,7 +348,7 @@ def panel_keyed_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_csv_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export twice to one folder: the second write replaces the first, leaving one copy."""
-    panel = country_year_panel(*_sources(spark, data_dir)).cache()
+    panel = country_year_panel(*source_tables(spark, data_dir)).cache()
     target = workspace.fresh_dir(spark, "panel-csv")
     try:
         export_csv(spark, panel, target)
@@ -359,7 +359,7 @@ def panel_csv_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_wide_column_roundtrip_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = country_year_panel(*_sources(spark, data_dir))
+    panel = country_year_panel(*source_tables(spark, data_dir))
     return wide_column_roundtrip(spark, panel, workspace.fresh_dir(spark, "panel-wide"))
 
 
@@ -370,7 +370,7 @@ REFRESH_BATCH_STARTS = [dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)]
 
 def incremental_panel_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from readings received before the cut-off, then apply later arrivals batch by batch."""
-    readings, countries, emissions, vehicles = _sources(spark, data_dir)
+    readings, countries, emissions, vehicles = source_tables(spark, data_dir)
     table = keyed_panel(spark, workspace.fresh_dir(spark, "panel-incremental"))
     received = F.col("received_at")
     table.upsert(country_year_panel(readings.where(received < F.lit(REFRESH_CUTOFF)), countries, emissions, vehicles))

@@ -207,7 +207,7 @@ def latest_reading(spark: SparkSession, source: str, table_path: str, checkpoint
     return _run(writer, available_now), table
 
 
-# ---------------------------------------------------------------- oracle SQL
+# ------------------------------------------------ SQL statements of the results
 
 READINGS_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM readings"
 
