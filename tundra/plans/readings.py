@@ -221,13 +221,16 @@ def write_by_year(readings: DataFrame, target: str, mode: str = "overwrite") ->
 
     Range partitioning on (year, station, date) gives each task a contiguous
     slice, so each writes few files of one or two years, and a hot station is
-    split across tasks by date; rows are stored sorted by station and date,
-    which tightens Parquet statistics for station and date filters.
+    split across tasks by date. The input split is the last range key, so even
+    a large group of identical rows spreads over tasks (a retried task keeps
+    its split). Rows are stored sorted by station and date, which tightens
+    Parquet statistics for station and date filters.
     """
-    out = readings.withColumn("year", year_text().try_cast("int"))
+    out = readings.withColumn("year", year_text().try_cast("int")).withColumn("_split", F.spark_partition_id())
     (
-        out.repartitionByRange("year", "station", "date")
+        out.repartitionByRange("year", "station", "date", "_split")
         .sortWithinPartitions("year", "station", "date")
+        .drop("_split")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
