@@ -140,21 +140,19 @@ def monthly_country(
     """Stream monthly country means; late rows to ``base/quarantine``, final months to ``base/emitted``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            tag = f"batch_id={batch_id}"
-            late_readings(batch).write.mode("overwrite").parquet(f"{base}/quarantine/{tag}")
-            batch_partials(batch, countries).write.mode("overwrite").parquet(f"{base}/partials/{tag}")
-            partials = spark.read.parquet(f"{base}/partials")
-            clock = partials.agg(F.max("clock")).first()[0] or 0
-            # Months whose deadline the arrival clock has passed are final; emit those not emitted before.
-            months = monthly_from_partials(partials.where(F.col("deadline") <= F.lit(clock)))
-            if fs.exists(spark, f"{base}/emitted"):
-                earlier = spark.read.parquet(f"{base}/emitted").where(F.col("batch_id") != batch_id)
-                months = months.join(earlier.select("country", "month"), ["country", "month"], "left_anti")
-            months.write.mode("overwrite").parquet(f"{base}/emitted/{tag}")
-        finally:
-            batch.unpersist()
+        # The batch is read twice (late rows, partial sums); both passes are
+        # filters and aggregations over the same landing files.
+        tag = f"batch_id={batch_id}"
+        late_readings(batch).write.mode("overwrite").parquet(f"{base}/quarantine/{tag}")
+        batch_partials(batch, countries).write.mode("overwrite").parquet(f"{base}/partials/{tag}")
+        partials = spark.read.parquet(f"{base}/partials")
+        clock = partials.agg(F.max("clock")).first()[0] or 0
+        # Months whose deadline the arrival clock has passed are final; emit those not emitted before.
+        months = monthly_from_partials(partials.where(F.col("deadline") <= F.lit(clock)))
+        if fs.exists(spark, f"{base}/emitted"):
+            earlier = spark.read.parquet(f"{base}/emitted").where(F.col("batch_id") != batch_id)
+            months = months.join(earlier.select("country", "month"), ["country", "month"], "left_anti")
+        months.write.mode("overwrite").parquet(f"{base}/emitted/{tag}")
 
     writer = read_landing(spark, source).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
