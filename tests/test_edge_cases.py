@@ -9,6 +9,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tundra import schemas
@@ -210,3 +212,21 @@ def test_emissions_validation_first_rule(spark):
     c = codes_df(spark, [("AA", "Aland ")])
     got = sorted((r.country or "", r.reason, r.copies) for r in emissions.emissions_validation(e, c).collect())
     assert got == [("", "no_country", 1), ("Aland", "bad_year", 1), ("Aland", "repeated", 2), ("Nowhere", "unknown_country", 1)]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet="0123456789-9 ", min_size=0, max_size=9))
+def test_calendar_date_and_year_parsing_match_python(spark, text):
+    from tundra.functions.dates import calendar_date
+    from tundra.functions.keys import four_digit_year
+
+    row = spark.createDataFrame([(text,)], "t string").select(
+        calendar_date(F.col("t")).alias("d"), four_digit_year(F.col("t")).alias("y")
+    ).first()
+    try:
+        expected = dt.datetime.strptime(text, "%Y%m%d").date() if len(text) == 8 and text.isdigit() else None
+    except ValueError:
+        expected = None
+    assert row.d == expected
+    stripped = text.strip(" ")
+    assert row.y == (int(stripped) if len(stripped) == 4 and stripped.isdigit() else None)

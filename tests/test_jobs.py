@@ -154,3 +154,24 @@ def test_country_regressions_match_least_squares(spark, sf):
             assert np.allclose(ours, x @ beta, rtol=1e-6, atol=1e-6)
             checked += 1
     assert checked > 0
+
+
+def test_monthly_stream_quarantines_late_rows_and_emits_each_month_once(spark, data_root, tmp_path):
+    from tundra.streaming import readings_stream, replay
+
+    data_dir = f"{data_root}/sf0.001"
+    r = tables.readings(spark, data_dir)
+    countries = tables.country_codes(spark, data_dir)
+    bounds = replay.arrival_bounds(r, 3)
+    landing, base, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for upto in (1, 3):
+        replay.land_batches(r, landing, bounds, upto - 1 if upto == 1 else 1, upto)
+        readings_stream.monthly_country(spark, replay.landing_glob(landing), countries, base, ckpt)
+    quarantined = readings_stream.read_quarantine(spark, base)
+    expected = readings.late_readings(r)
+    assert quarantined.exceptAll(expected).count() == 0 and expected.exceptAll(quarantined).count() == 0
+    emitted = spark.read.parquet(f"{base}/emitted")
+    assert emitted.groupBy("country", "month").count().where("count > 1").count() == 0
+    final = {(x.country, x.month): x for x in readings_stream.read_monthly(spark, base).collect()}
+    for row in emitted.collect():
+        assert final[(row.country, row.month)].n_counted == row.n_counted
