@@ -9,9 +9,10 @@ folder, and can be stopped and restarted at any point:
   watermark, so it stays bounded) and appends to a Parquet table partitioned
   by year through the exactly-once file sink;
 * ``monthly_country``: per micro-batch, late rows go to a quarantine table and
-  the rest are reduced to per-(country, month) partial sums written under the
-  batch id (so a replayed batch overwrites, never doubles); a month is emitted
-  once the arrival clock passes 30 days after its end;
+  the rest are reduced to per-(country, month) sums folded into a state
+  snapshot written under the batch id (so a replayed batch rebuilds, never
+  doubles); a month is emitted once the arrival clock passes 30 days after its
+  end;
 * ``latest_reading``: a streaming ``max`` of a struct per (station, element) in
   update mode, upserted into a keyed table each micro-batch.
 """
@@ -119,11 +120,14 @@ def batch_partials(batch: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def monthly_from_partials(partials: DataFrame) -> DataFrame:
-    """Monthly means from all partial sums: one row per (country, month) with a counted row."""
+    """Monthly means from partial sums: one row per (country, month) with a counted row."""
     total = partials.groupBy("country", "month").agg(
         *[F.sum(c).alias(c) for c in ("tmax_sum", "tmax_n", "tmin_sum", "tmin_n", "n_late")]
     )
-    mean = lambda e: F.when(F.col(f"{e}_n") > 0, F.col(f"{e}_sum").cast("double") / (F.col(f"{e}_n") * 10.0))
+
+    def mean(e: str) -> F.Column:
+        return F.when(F.col(f"{e}_n") > 0, F.col(f"{e}_sum").cast("double") / (F.col(f"{e}_n") * 10.0))
+
     return total.where(F.col("tmax_n") + F.col("tmin_n") > 0).select(
         "country",
         "month",
@@ -134,33 +138,71 @@ def monthly_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+STATE_PREFIX = "batch_id="
+
+
+def _committed_states(spark: SparkSession, base: str) -> list[int]:
+    """Batch ids whose state snapshot was fully written."""
+    return [
+        int(n[len(STATE_PREFIX):])
+        for n in fs.list_names(spark, f"{base}/state")
+        if n.startswith(STATE_PREFIX) and fs.exists(spark, f"{base}/state/{n}/_SUCCESS")
+    ]
+
+
+def _state_before(spark: SparkSession, base: str, batch_id: int | None) -> DataFrame | None:
+    """The snapshot of the latest batch before ``batch_id`` (any batch when None), if there is one."""
+    earlier = [b for b in _committed_states(spark, base) if batch_id is None or b < batch_id]
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{base}/state/{STATE_PREFIX}{max(earlier)}")
+
+
 def monthly_country(
     spark: SparkSession, source: str, countries: DataFrame, base: str, checkpoint: str, available_now: bool = True
 ):
-    """Stream monthly country means; late rows to ``base/quarantine``, final months to ``base/emitted``."""
+    """Stream monthly country means.
+
+    Per micro-batch: late rows go to ``base/quarantine``; the batch's partial
+    sums are added to the previous state snapshot (one row per country, month:
+    bounded by country-months, not by the length of the stream) and the new
+    snapshot is written under the batch id; months whose deadline the arrival
+    clock has passed are marked with the batch that emits them and written to
+    ``base/emitted`` once. A replayed batch id rebuilds the same snapshot from
+    the same predecessor, so a restart never counts a batch twice.
+    """
+    keys = ["country", "month", "deadline"]
+    sums = ["tmax_sum", "tmax_n", "tmin_sum", "tmin_n", "n_late"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (late rows, partial sums); both passes are
-        # filters and aggregations over the same landing files.
-        tag = f"batch_id={batch_id}"
+        tag = f"{STATE_PREFIX}{batch_id}"
         late_readings(batch).write.mode("overwrite").parquet(f"{base}/quarantine/{tag}")
-        batch_partials(batch, countries).write.mode("overwrite").parquet(f"{base}/partials/{tag}")
-        partials = spark.read.parquet(f"{base}/partials")
-        clock = partials.agg(F.max("clock")).first()[0] or 0
-        # Months whose deadline the arrival clock has passed are final; emit those not emitted before.
-        months = monthly_from_partials(partials.where(F.col("deadline") <= F.lit(clock)))
-        if fs.exists(spark, f"{base}/emitted"):
-            earlier = spark.read.parquet(f"{base}/emitted").where(F.col("batch_id") != batch_id)
-            months = months.join(earlier.select("country", "month"), ["country", "month"], "left_anti")
-        months.write.mode("overwrite").parquet(f"{base}/emitted/{tag}")
+        parts = batch_partials(batch, countries).withColumn("emitted_in", F.lit(None).cast("long"))
+        previous = _state_before(spark, base, batch_id)
+        merged = (parts if previous is None else previous.select(*parts.columns).unionByName(parts)).groupBy(*keys).agg(
+            *[F.sum(c).alias(c) for c in sums], F.max("clock").alias("clock"), F.min("emitted_in").alias("emitted_in")
+        )
+        merged.write.mode("overwrite").parquet(f"{base}/staged/{tag}")
+        staged = spark.read.parquet(f"{base}/staged/{tag}")
+        clock = staged.agg(F.max("clock")).first()[0] or 0
+        final_now = F.col("emitted_in").isNull() & (F.col("deadline") <= F.lit(clock))
+        state = staged.withColumn("emitted_in", F.when(final_now, F.lit(batch_id)).otherwise(F.col("emitted_in")))
+        state.write.mode("overwrite").parquet(f"{base}/state/{tag}")
+        snapshot = spark.read.parquet(f"{base}/state/{tag}")
+        monthly_from_partials(snapshot.where(F.col("emitted_in") == batch_id)).write.mode("overwrite").parquet(
+            f"{base}/emitted/{tag}"
+        )
 
     writer = read_landing(spark, source).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def read_monthly(spark: SparkSession, base: str) -> DataFrame:
-    """Final monthly means over everything processed so far."""
-    return monthly_from_partials(spark.read.parquet(f"{base}/partials"))
+    """Monthly means over everything processed so far (emitted and still open months)."""
+    latest = _state_before(spark, base, None)
+    if latest is None:
+        return monthly_from_partials(spark.createDataFrame([], PARTIAL_SCHEMA))
+    return monthly_from_partials(latest)
 
 
 def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
