@@ -199,3 +199,17 @@ def test_text_readers_and_sql_over_views(spark, tmp_path):
     tsv = tables.read_headerless(spark, str(tmp_path / "t.tsv"), ["n", "s"])
     out = tables.sql_over_views(spark, "SELECT s, count(*) AS c FROM t JOIN u USING (s) GROUP BY s", t=tsv, u=inferred.withColumnRenamed("b", "s"))
     assert sorted(tuple(r) for r in out.collect()) == [("x", 1), ("y", 1)]
+
+
+def test_operators_accept_empty_inputs(spark):
+    from tundra.streaming.replay import arrival_bounds
+
+    no_points = spark.createDataFrame([], "lat double, lon double")
+    targets = spark.createDataFrame([("T1", 1.0, 2.0)], "tid string, lat double, lon double")
+    assert nearest(no_points, targets, "tid").count() == 0
+    assert nearest(spark.createDataFrame([(1.0, 2.0)], "lat double, lon double"), targets.limit(0), "tid").count() == 0
+    nodes = spark.createDataFrame([("a",), ("b",)], "id string")
+    got = connected_components(nodes, spark.createDataFrame([], "src string, dst string")).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "a"), ("b", "b")]
+    assert with_position(spark.createDataFrame([], "n long"), [F.col("n")]).count() == 0
+    assert arrival_bounds(spark.createDataFrame([], schemas.READINGS), 3) == []

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 
 def arrival_bounds(readings: DataFrame, batches: int) -> list[dt.datetime]:
-    """``batches + 1`` instants splitting the arrival times into intervals of similar row counts.
+    """Up to ``batches + 1`` instants splitting the arrival times into intervals of similar row counts.
 
     Quantiles come from ``approxQuantile`` (a distributed sketch); the last
-    bound lies past the latest arrival.
+    bound lies past the latest arrival. An empty table gives no bounds.
     """
     micros = readings.select(F.unix_micros("received_at").cast("double").alias("t"))
     probs = [i / batches for i in range(1, batches)]
     inner = micros.approxQuantile("t", probs, 0.001) if probs else []
     lo, hi = micros.agg(F.min("t"), F.max("t")).first()
+    if lo is None:
+        return []
     points = sorted({int(lo), *[int(x) for x in inner], int(hi) + 1})
     return [dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=p) for p in points]
 
