@@ -249,9 +249,12 @@ def refresh_panel(
     prunes untouched years.
     """
     codes, keys = touched_keys(arrivals, countries)
-    affected = readings_so_far.join(
-        codes, (country_code() == codes["code"]) & (year_text() == codes["year"]), "left_semi"
-    )
+    condition = (country_code() == codes["code"]) & (year_text() == codes["year"])
+    if "year" in readings_so_far.columns:
+        # Readings stored by year: matching on the partition column lets
+        # dynamic partition pruning skip the years no arrival touches.
+        condition = condition & (readings_so_far["year"] == codes["year"].try_cast("int"))
+    affected = readings_so_far.join(codes, condition, "left_semi")
     rows = country_year_panel(affected, countries, emissions, vehicles)
     return table.upsert(rows, replace_keys=keys)
 
