@@ -213,3 +213,12 @@ def test_operators_accept_empty_inputs(spark):
     assert sorted(tuple(r) for r in got) == [("a", "a"), ("b", "b")]
     assert with_position(spark.createDataFrame([], "n long"), [F.col("n")]).count() == 0
     assert arrival_bounds(spark.createDataFrame([], schemas.READINGS), 3) == []
+
+
+def test_rows_of_repeated_names(spark):
+    from tundra.plans.glims import rows_of_repeated_names
+
+    # Made-up survey rows: a repeated name, a single name, an empty and a NULL name.
+    rows = [(1, "A"), (2, "A"), (3, "B"), (4, ""), (5, ""), (6, None), (7, None)]
+    df = spark.createDataFrame(rows, "anlys_id long, glac_name string")
+    assert sorted(r.anlys_id for r in rows_of_repeated_names(df).collect()) == [1, 2]

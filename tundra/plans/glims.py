@@ -104,6 +104,13 @@ SELECT glac_name, n, src_date, CAST(row_number() OVER (ORDER BY n DESC, glac_nam
 """
 
 
+def rows_of_repeated_names(df: DataFrame, name: str = "glac_name") -> DataFrame:
+    """Rows whose non-empty name occurs in more than one row (a semi-join against the repeated names)."""
+    named = df.where(F.length(name) > 0)
+    repeated = named.groupBy(name).count().where(F.col("count") > 1).select(name)
+    return named.join(repeated, name, "left_semi")
+
+
 def survey_counts(glims: DataFrame) -> DataFrame:
     """For names of more than one record: distinct survey dates (NULL counts as one), most surveyed first."""
     per_date = glims.where(F.length("glac_name") > 0).groupBy("glac_name", "src_date").agg(F.count(F.lit(1)).alias("c"))
