@@ -222,3 +222,23 @@ def test_rows_of_repeated_names(spark):
     rows = [(1, "A"), (2, "A"), (3, "B"), (4, ""), (5, ""), (6, None), (7, None)]
     df = spark.createDataFrame(rows, "anlys_id long, glac_name string")
     assert sorted(r.anlys_id for r in rows_of_repeated_names(df).collect()) == [1, 2]
+
+
+def test_radius_links_give_the_components_of_all_pairs(spark):
+    from tundra.operators.spatial import radius_links
+
+    rng = random.Random(11)
+    pts = []
+    for c in range(6):  # tight clusters, chains and repeated positions
+        lat0, lon0 = rng.uniform(-60, 60), rng.uniform(-179, 179)
+        for k in range(25):
+            pts.append((f"c{c}-{k:02d}", lat0 + rng.uniform(-0.02, 0.02), lon0 + rng.uniform(-0.02, 0.02)))
+        pts += [(f"c{c}-dup{k}", lat0, lon0) for k in range(10)]
+    pts += [(f"chain{k:02d}", 10.0, 20.0 + 0.015 * k) for k in range(40)]  # about 1.48 km apart
+    pts += [("chain05", 45.0, 7.0), ("lone", -30.0, 100.0)]  # an id listed at two positions
+    km = 2.0
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+    nodes = sorted({p[0] for p in pts})
+    got = connected_components(df.select("id"), radius_links(df, km)).collect()
+    edges = [(a[0], b[0]) for i, a in enumerate(pts) for b in pts[i + 1 :] if a[0] != b[0] and hv(a[1], a[2], b[1], b[2]) <= km]
+    assert {r.id: r.component for r in got} == union_find(nodes, edges)

@@ -157,3 +157,50 @@ def within(points: DataFrame, targets: DataFrame, km: float, point_id: str, targ
     return cand.select(F.col("pid").alias(point_id), F.col("tid").alias(target_id), dist.alias("distance_km")).where(
         F.col("distance_km") <= F.lit(km)
     )
+
+
+def radius_links(points: DataFrame, km: float, id_col: str = "id") -> DataFrame:
+    """Edges (src, dst) whose connected components equal those of "some position of one id lies within
+    ``km`` of some position of the other", without emitting every linked pair.
+
+    Points sharing a small cube (side chord(km)/sqrt(3), so its diagonal stays
+    within the radius) are all linked to each other; they are joined to the
+    cube's smallest id instead (a star, linear in the points). Only distinct
+    positions in different small cubes are compared, through the usual
+    27-cube grid, and a match links the two cubes' smallest ids. Copies of one
+    position therefore cost one comparison, however many ids they carry.
+    """
+    h = chord_for_km(km)
+    small = h / math.sqrt(3.0) * (1 - EDGE_MARGIN)
+    p = _with_vector(
+        points.select(F.col(id_col).alias("id"), "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()),
+        "lat",
+        "lon",
+        "p",
+    ).select("*", *[F.floor(F.col(f"p{a}") / F.lit(small)).cast("long").alias(f"s{a}") for a in "xyz"])
+    cube = ["sx", "sy", "sz"]
+    reps = p.groupBy(*cube).agg(F.min("id").alias("rep"))
+    star = p.join(reps, cube).where(F.col("id") != F.col("rep")).select(F.col("id").alias("src"), F.col("rep").alias("dst"))
+    positions = p.select(*cube, "lat", "lon", "px", "py", "pz").distinct().join(reps, cube)
+    left = positions.select("*", *_cell("p", h))
+    right = _replicate(
+        positions.select(
+            *[F.col(c).alias(f"o{c}") for c in cube],
+            F.col("lat").alias("tlat"),
+            F.col("lon").alias("tlon"),
+            F.col("px").alias("tx"),
+            F.col("py").alias("ty"),
+            F.col("pz").alias("tz"),
+            F.col("rep").alias("orep"),
+        ),
+        h,
+    )
+    other_cube = (F.col("sx") != F.col("osx")) | (F.col("sy") != F.col("osy")) | (F.col("sz") != F.col("osz"))
+    cross = (
+        left.join(right, ["cx", "cy", "cz"])
+        .where(other_cube & (F.col("rep") < F.col("orep")))
+        .where(haversine_km(F.col("lat"), F.col("lon"), F.col("tlat"), F.col("tlon")) <= F.lit(km))
+        .select(F.col("rep").alias("src"), F.col("orep").alias("dst"))
+        .distinct()
+    )
+    return star.unionByName(cross)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tundra import schemas, workspace
 from tundra.operators.components import connected_components
-from tundra.operators.spatial import nearest, within
+from tundra.operators.spatial import nearest, radius_links, within
 from tundra.plans import temperature
 from tundra.plans.glaciers import SUMMARY_SCHEMA, distinct_glaciers, summary_by, survey_year
 from tundra.sinks import files
@@ -119,10 +119,7 @@ def station_temperature(glaciers: DataFrame, lines: DataFrame, readings: DataFra
 def complexes(glaciers: DataFrame, km: float = COMPLEX_KM) -> DataFrame:
     """Glaciers whose centres lie within ``km``, closed under chains; complex id is the smallest RGIId."""
     g = located(distinct_glaciers(glaciers)).select("RGIId", F.col("CenLat").alias("lat"), F.col("CenLon").alias("lon"), "Area")
-    links = within(g, g.withColumnRenamed("RGIId", "other"), km, "RGIId", "other").where(
-        F.col("RGIId") < F.col("other")
-    ).select(F.col("RGIId").alias("src"), F.col("other").alias("dst"))
-    comp = connected_components(g.select(F.col("RGIId").alias("id")), links)
+    comp = connected_components(g.select(F.col("RGIId").alias("id")), radius_links(g, km, "RGIId"))
     rows = comp.join(g.select(F.col("RGIId").alias("id"), "Area"), "id")
     sizes = rows.groupBy("component").agg(
         F.count(F.lit(1)).alias("complex_size"), F.sum(F.col("Area").cast("double")).alias("complex_area")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tundra import workspace
 from tundra.operators.components import connected_components
-from tundra.operators.spatial import within
+from tundra.operators.spatial import radius_links
 from tundra.sinks import files
 from tundra.sources import fixed_width, tables
 
@@ -79,12 +79,7 @@ def run_lines_validation(spark: SparkSession, lines: DataFrame, target: str) ->
 def colocated_groups(lines: DataFrame, km: float = COLOCATED_KM) -> DataFrame:
     """Stations linked by listed positions within ``km``, closed under chains; group id is the smallest id."""
     positions = fixed_width.station_positions(lines).select(F.col("station_id").alias("id"), "lat", "lon")
-    links = (
-        within(positions.withColumnRenamed("id", "src"), positions.withColumnRenamed("id", "dst"), km, "src", "dst")
-        .where(F.col("src") < F.col("dst"))
-        .select("src", "dst")
-    )
-    comp = connected_components(positions.select("id"), links)
+    comp = connected_components(positions.select("id"), radius_links(positions, km))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("station_id"), F.col("component").alias("group_id"), "group_size"
