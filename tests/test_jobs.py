@@ -175,3 +175,17 @@ def test_monthly_stream_quarantines_late_rows_and_emits_each_month_once(spark, d
     final = {(x.country, x.month): x for x in readings_stream.read_monthly(spark, base).collect()}
     for row in emitted.collect():
         assert final[(row.country, row.month)].n_counted == row.n_counted
+
+
+def test_yearly_layout_overwrites_only_the_years_written(spark, data_root, tmp_path):
+    r = tables.readings(spark, f"{data_root}/sf0.001")
+    target = str(tmp_path / "by_year")
+    readings.write_by_year(r, target)
+    before = {row.year: row["count"] for row in spark.read.parquet(target).groupBy("year").count().collect()}
+    one_year = r.where(F.substring("date", 1, 4) == "2010").limit(5)
+    readings.write_by_year(one_year, target, mode="overwrite")
+    after = {row.year: row["count"] for row in spark.read.parquet(target).groupBy("year").count().collect()}
+    assert after[2010] == 5
+    assert {y: n for y, n in after.items() if y != 2010} == {y: n for y, n in before.items() if y != 2010}
+    with pytest.raises(Exception):
+        readings.write_by_year(one_year, target)

@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--readings", required=True)
     r.add_argument("--target", required=True)
     r.add_argument("--format", default=None)
+    r.add_argument("--mode", default="errorifexists", help="overwrite: replace only the years written")
 
     args = parser.parse_args(argv)
     spark = _session()
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
         geo.run_country_year_report_from_csv(spark, args.inventory, args.places, args.target)
     elif args.job == "readings-layout":
         source = tables.read_table(spark, args.readings, schemas.READINGS, fmt=args.format, header=False)
-        readings.write_by_year(source, args.target)
+        readings.write_by_year(source, args.target, mode=args.mode)
 
 
 if __name__ == "__main__":

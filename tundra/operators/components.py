@@ -35,9 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .distinct(),
         "component-edges",
     )
-    labels = workspace.materialize(
-        both.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label")), "component-labels"
-    )
+    labels = both.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label"))
     for _ in range(max_rounds):
         neighbour_min = (
             both.join(labels.select(F.col("id").alias("dst"), "label"), "dst")

@@ -201,8 +201,8 @@ def keyed_panel(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.PANEL, schemas.PANEL_KEYS)
 
 
-def export_csv(spark: SparkSession, panel: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
-    """Write the panel as CSV with a header line, replacing the folder's contents, and read it back."""
+def export_csv(spark: SparkSession, panel: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the panel as CSV with a header line and read it back; ``mode="overwrite"`` replaces the folder's contents."""
     files.write_delimited(panel.select(*schemas.PANEL_COLUMNS), target, mode=mode)
     return files.read_delimited(spark, target, schemas.PANEL)
 
@@ -350,12 +350,12 @@ def panel_keyed_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_csv_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export twice to one folder: the second write replaces the first, leaving one copy."""
+    """Export twice to one new folder: the second write replaces the first, leaving one copy."""
     panel = country_year_panel(*source_tables(spark, data_dir)).cache()
     target = workspace.fresh_dir(spark, "panel-csv")
     try:
         export_csv(spark, panel, target)
-        back = export_csv(spark, panel, target)
+        back = export_csv(spark, panel, target, mode="overwrite")
     finally:
         panel.unpersist()
     return back

@@ -216,8 +216,9 @@ FROM r WHERE epoch_us(received_at) >= epoch_us(CAST(nm + 30 AS TIMESTAMP))
 """
 
 
-def write_by_year(readings: DataFrame, target: str, mode: str = "overwrite") -> None:
-    """Write readings as Parquet partitioned by year, replacing only the years written.
+def write_by_year(readings: DataFrame, target: str, mode: str = "errorifexists") -> None:
+    """Write readings as Parquet partitioned by year; with ``mode="overwrite"`` only the years
+    present in ``readings`` are replaced, the other years of ``target`` stay.
 
     Range partitioning on (year, station, date) gives each task a contiguous
     slice, so each writes few files of one or two years, and a hot station is
@@ -279,7 +280,7 @@ def readings_late_quarantine_query(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def readings_by_year_layout_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite readings by year, then count the rows stored under each year."""
+    """Rewrite readings by year into a new folder, then count the rows stored under each year."""
     target = workspace.fresh_dir(spark, "readings-by-year")
-    write_by_year(tables.readings(spark, data_dir), target)
+    write_by_year(tables.readings(spark, data_dir), target, mode="overwrite")
     return spark.read.parquet(target).groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n"))
