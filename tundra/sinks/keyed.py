@@ -69,7 +69,7 @@ class KeyedTable:
         # The batch is staged once as files, so the key check and the merge read
         # it back instead of computing it twice; the staging folder is this
         # call's own and is removed afterwards.
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
+        staging = f"{self.path}/staging-{uuid.uuid4().hex[:12]}"
         batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(staging)
         try:
             staged = self.spark.read.schema(self.schema).parquet(staging)
