@@ -1,8 +1,11 @@
 """Command-line entry points for the batch jobs.
 
-    spark-submit -m tundra.cli panel --readings R --countries C --emissions E --vehicles V --target T
-    spark-submit -m tundra.cli glacier-report --inventory FOLDER --places P --target T
-    spark-submit -m tundra.cli readings-layout --readings R --target T
+    python -m tundra.cli panel --readings R --countries C --emissions E --vehicles V --target T
+    python -m tundra.cli glacier-report --inventory FOLDER --places P --target T
+    python -m tundra.cli readings-layout --readings R --target T [--mode overwrite]
+
+On a cluster, ship the package with ``--py-files`` and submit ``tundra/cli.py``
+with the same arguments.
 
 Input formats follow the path suffix (``.csv``/``.tsv`` text, otherwise
 Parquet) unless ``--format`` is given. On a cluster the session comes from
