@@ -189,3 +189,45 @@ def test_yearly_layout_overwrites_only_the_years_written(spark, data_root, tmp_p
     assert {y: n for y, n in after.items() if y != 2010} == {y: n for y, n in before.items() if y != 2010}
     with pytest.raises(Exception):
         readings.write_by_year(one_year, target)
+
+
+def test_documents_read_back_as_the_panel(spark, sf):
+    from decimal import Decimal
+
+    docs = {(r.country, r.year): r for r in panel.panel_documents_export_query(spark, sf).collect()}
+    rows = panel.country_year_panel(*panel.source_tables(spark, sf)).collect()
+    assert len(docs) == len(rows)
+    for row in rows:
+        doc = docs[(row.country, f"{row.year:04d}")]
+        assert doc.cars_in_use == row.cars_in_use
+        for m in schemas.PANEL_MEASURES:
+            value = getattr(row, m)
+            text = getattr(doc, m)
+            assert (text is None) == (value is None)
+            if value is not None:
+                assert float(np.float32(text)) == value
+        for t in ("tmax_avg", "tmin_avg"):
+            text, value = getattr(doc, t), getattr(row, t)
+            assert (text is None) == (value is None)
+            if value is not None:
+                assert len(text.split(".")[1]) == 10 and abs(Decimal(text) - Decimal(value)) <= Decimal("5e-11")
+
+
+def test_wide_column_round_trip_equals_the_panel(spark, sf):
+    back = panel.panel_wide_column_roundtrip_query(spark, sf)
+    assert back.select("row_key").distinct().count() == back.count()
+    assert rows_of(back.drop("row_key")) == duckdb_rows(sf, panel.COUNTRY_YEAR_PANEL_SQL)
+
+
+def test_point_keys_read_back_as_the_same_floats(spark, sf):
+    from tundra.plans import glaciers
+
+    keys = glaciers.glacier_point_keys_query(spark, sf)
+    parts = F.split("coord_key", ",")
+    mismatched = keys.where(
+        (parts[0].cast("float") != F.col("CenLat")) | (parts[1].cast("float") != F.col("CenLon"))
+    )
+    assert keys.count() > 0 and mismatched.count() == 0
+    g = tables.glaciers(spark, sf).where("CenLat IS NOT NULL AND CenLon IS NOT NULL")
+    assert keys.count() == g.select("CenLat", "CenLon").distinct().count()
+    assert keys.agg(F.sum("n_glaciers")).first()[0] == g.groupBy("CenLat", "CenLon").agg(F.count_distinct("RGIId").alias("n")).agg(F.sum("n")).first()[0]
