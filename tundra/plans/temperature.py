@@ -176,17 +176,19 @@ GROUP BY 1, 2, 3
 def station_coverage(readings: DataFrame, countries: DataFrame) -> DataFrame:
     """Stations, station-days and readings behind each country-year temperature.
 
-    A station belongs to exactly one code, so distinct counts per code add up
+    Three chained aggregations (station-day, station, code-year), each
+    combined map-side, instead of distinct counts that would expand every
+    row. A station belongs to exactly one code, so counts per code add up
     exactly when codes sharing a country name are merged.
     """
-    by_code = (
+    days = (
         clean_temperatures(readings)
-        .groupBy(country_code().alias("code"), year_text().alias("year"))
-        .agg(
-            F.count_distinct("station").alias("n_stations"),
-            F.count_distinct("station", "date").alias("n_station_days"),
-            F.count(F.lit(1)).alias("n_readings"),
-        )
+        .groupBy(country_code().alias("code"), year_text().alias("year"), "station", "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    stations = days.groupBy("code", "year", "station").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("n"))
+    by_code = stations.groupBy("code", "year").agg(
+        F.count(F.lit(1)).alias("n_stations"), F.sum("d").alias("n_station_days"), F.sum("n").alias("n_readings")
     )
     return (
         by_code.join(country_names(countries), "code")
