@@ -6,7 +6,6 @@ Station ids, country names and values below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pytest
 from hypothesis import given, settings
