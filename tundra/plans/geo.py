@@ -102,12 +102,19 @@ def stations_within_radius(glaciers: DataFrame, lines: DataFrame, km: float = ST
 
 
 def station_temperature(glaciers: DataFrame, lines: DataFrame, readings: DataFrame) -> DataFrame:
-    """Yearly mean daily maximum at each glacier's nearest station (stations pre-aggregated per year)."""
+    """Yearly mean daily maximum at each glacier's nearest station (stations pre-aggregated per year).
+
+    Readings are first semi-joined to the stations that are nearest to some
+    glacier (a set bounded by the catalogue), so the other stations' rows are
+    dropped on the map side before the aggregation.
+    """
     g = located(distinct_glaciers(glaciers)).select("RGIId", "CenLat", "CenLon")
     nn = nearest(_points(g), fixed_width.station_positions(lines), "station_id")
     glacier_station = _attach(g, nn).select("RGIId", "station_id")
+    needed = nn.select(F.col("station_id").alias("needed_station")).distinct()
+    relevant = readings.join(needed, F.col("station") == F.col("needed_station"), "left_semi")
     yearly = (
-        temperature.clean_temperatures(readings, ("TMAX",))
+        temperature.clean_temperatures(relevant, ("TMAX",))
         .groupBy(F.col("station").alias("station_id"), F.substring("date", 1, 4).try_cast("int").alias("year"))
         .agg(F.sum("value").alias("s"), F.count("value").alias("n"))
     )
