@@ -1,5 +1,6 @@
-"""Other elements of the daily readings: precipitation per country and year, and the
-per-station element inventory that tells which series a station can supply.
+"""Other views of the daily readings: precipitation per country and year, monthly
+temperature normals per station, and the per-station element inventory that tells which
+series a station can supply.
 """
 
 from __future__ import annotations
@@ -65,6 +66,30 @@ FROM readings GROUP BY 1, 2
 """
 
 
+def station_monthly_normals(readings: DataFrame) -> DataFrame:
+    """Per station, element and calendar month: row count, mean and sample standard deviation of
+    unflagged daily max and min temperature in degrees, over all years (the station's climate normals).
+    """
+    clean = readings.where(F.col("qflag").isNull() & F.col("observation").isin("TMAX", "TMIN"))
+    return clean.groupBy("station", "observation", F.substring("date", 5, 2).alias("month")).agg(
+        F.count("value").alias("n"),
+        (F.sum("value").cast("double") / (F.count("value") * 10.0)).alias("mean_c"),
+        F.stddev_samp(F.col("value") / 10.0).alias("sd_c"),
+    )
+
+
+STATION_MONTHLY_NORMALS_SQL = """
+SELECT station, observation, substr(date, 5, 2) AS month, count(value) AS n,
+       CAST(sum(value) AS DOUBLE) / (10.0 * count(value)) AS mean_c, stddev_samp(value / 10.0) AS sd_c
+FROM readings WHERE qflag IS NULL AND observation IN ('TMAX', 'TMIN')
+GROUP BY 1, 2, 3
+"""
+
+
+def station_monthly_normals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_monthly_normals(tables.readings(spark, data_dir))
+
+
 def country_year_precipitation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_year_precipitation(tables.readings(spark, data_dir), tables.country_codes(spark, data_dir))
 
