@@ -231,3 +231,26 @@ def test_point_keys_read_back_as_the_same_floats(spark, sf):
     g = tables.glaciers(spark, sf).where("CenLat IS NOT NULL AND CenLon IS NOT NULL")
     assert keys.count() == g.select("CenLat", "CenLon").distinct().count()
     assert keys.agg(F.sum("n_glaciers")).first()[0] == g.groupBy("CenLat", "CenLon").agg(F.count_distinct("RGIId").alias("n")).agg(F.sum("n")).first()[0]
+
+
+def test_stream_ingest_drops_repeats_across_batches_and_restarts(spark, tmp_path):
+    import datetime as dt
+
+    from tundra.streaming import readings_stream
+
+    utc = dt.timezone.utc
+    # Made-up readings: the second batch repeats one row of the first and adds a correction.
+    first = [
+        ("AA000000001", "20100101", "TMAX", 100, None, None, "S", None, dt.datetime(2010, 1, 2, 10, tzinfo=utc)),
+        ("AA000000001", "20100102", "TMAX", 110, None, None, "S", None, dt.datetime(2010, 1, 3, 10, tzinfo=utc)),
+    ]
+    second = [
+        first[1],
+        ("AA000000001", "20100102", "TMAX", 115, None, None, "S", None, dt.datetime(2010, 1, 4, 10, tzinfo=utc)),
+    ]
+    landing, table, ckpt = tmp_path / "landing", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schemas.READINGS).coalesce(1).write.parquet(str(landing / f"batch-{i:05d}"))
+        readings_stream.ingest(spark, str(landing / "batch-*"), table, ckpt)
+    got = sorted((r.date, r.value) for r in readings_stream.read_ingested(spark, table).collect())
+    assert got == [("20100101", 100), ("20100102", 110), ("20100102", 115)]
