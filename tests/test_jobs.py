@@ -254,3 +254,24 @@ def test_stream_ingest_drops_repeats_across_batches_and_restarts(spark, tmp_path
         readings_stream.ingest(spark, str(landing / "batch-*"), table, ckpt)
     got = sorted((r.date, r.value) for r in readings_stream.read_ingested(spark, table).collect())
     assert got == [("20100101", 100), ("20100102", 110), ("20100102", 115)]
+
+
+def test_latest_reading_state_never_goes_back(spark, tmp_path):
+    import datetime as dt
+
+    from tundra.streaming import readings_stream
+
+    utc = dt.timezone.utc
+    # Made-up readings: batch 2 brings an older date (ignored) and a correction of the newest date.
+    first = [("BB000000001", "20100105", "TMIN", -50, None, None, "S", None, dt.datetime(2010, 1, 6, tzinfo=utc))]
+    second = [
+        ("BB000000001", "20100104", "TMIN", -70, None, None, "S", None, dt.datetime(2010, 1, 9, tzinfo=utc)),
+        ("BB000000001", "20100105", "TMIN", -55, None, "X", "S", None, dt.datetime(2010, 1, 8, tzinfo=utc)),
+    ]
+    landing = tmp_path / "landing"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schemas.READINGS).coalesce(1).write.parquet(str(landing / f"batch-{i:05d}"))
+        _, table = readings_stream.latest_reading(spark, str(landing / "batch-*"), str(tmp_path / "state"), str(tmp_path / "ckpt"))
+        state = {(r.station, r.observation): (r.date, r.value, r.qflag) for r in table.read().collect()}
+        expected = ("20100105", -50, None) if i == 0 else ("20100105", -55, "X")
+        assert state == {("BB000000001", "TMIN"): expected}
