@@ -43,14 +43,30 @@ def spark() -> SparkSession:
     yield session
 
 
+class Num(float):
+    """A float cell that compares equal within a relative and absolute tolerance of 1e-9.
+
+    Engines may sum in different orders, so exact bits differ; rounding to a
+    fixed number of places would still split values that sit on a boundary.
+    """
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = float.__hash__
+
+
 def normalise(value):
-    """Comparable form of a cell: doubles rounded to 6 places, decimals as floats, instants in UTC."""
+    """Comparable form of a cell: doubles within a tolerance, decimals as floats, instants in UTC."""
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6) if abs(value) < 1e12 else float(f"{value:.9g}")
+        return Num(value)
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return Num(float(value))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -61,7 +77,7 @@ def normalise(value):
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple((v is None, isinstance(v, float), f"{v:.4g}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def rows_of(df) -> list:
