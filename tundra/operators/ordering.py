@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tundra import workspace
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """``df`` plus a 1-based ``name`` column giving each row's place in ``order``."""
+def with_position(df: DataFrame, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """``df`` plus a 1-based ``name`` column of type ``kind`` giving each row's place in ``order``."""
     workspace.shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     cols = df.columns
     tagged = (
@@ -29,5 +29,5 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     index_in_partition = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return tagged.join(F.broadcast(offsets), "_pid").select(
-        *cols, (F.col("_offset") + index_in_partition + 1).cast("int").alias(name)
+        *cols, (F.col("_offset") + index_in_partition + 1).cast(kind).alias(name)
     )
