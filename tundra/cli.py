@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument(f"--{name}", required=True)
     p.add_argument("--format", default=None, help="input format (parquet, csv, tsv); default from the suffix")
     p.add_argument("--document-format", default="json")
+    p.add_argument("--mode", default="errorifexists", help="overwrite: replace the documents of an earlier run")
 
     g = sub.add_parser("glacier-report", help="country-year glacier summary from a folder of inventory CSV files")
     g.add_argument("--inventory", required=True)
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "panel":
         panel.run_panel_job(
             spark, args.readings, args.countries, args.emissions, args.vehicles, args.target,
-            fmt=args.format, document_format=args.document_format,
+            fmt=args.format, document_format=args.document_format, mode=args.mode,
         )
     elif args.job == "glacier-report":
         geo.run_country_year_report_from_csv(spark, args.inventory, args.places, args.target)

@@ -1,18 +1,16 @@
-"""Connected components of an edge list, by label propagation with pointer jumping.
-
-Only nodes with at least one edge take part in the rounds; every other node
-is its own component. Each such node starts labelled with its own id. Each
-round takes, per node, the smallest label among itself and its neighbours (a
-grouped ``min``, combined map-side, so a hub node costs no more than its
-edges), then jumps each label to its label's label, which halves chain
-lengths round by round. Labels only decrease, and the loop stops when a round
-changes none.
-
-Each round's labels, with a flag telling whether they changed, are written to
-the shared folder by one job, and the flag is counted from the written files.
-So the plan of a round never contains the rounds before it (it would otherwise
-grow fourfold per round), and a lost executor never sends the work back to
-the first round.
+"""Connected components of an edge list, by alternating large-star and small-star steps.
+
+The edges are rewired until every node points straight at the smallest node of
+its component. A large-star step links each node's larger neighbours to the
+smallest node next to it, a small-star step does the same for the smaller
+neighbours and the node itself. Both keep components as they are, and together
+they need a number of rounds that grows with the logarithm of the longest chain,
+however its nodes are numbered. The smallest neighbour is a grouped ``min``,
+combined map-side, and no step has more edges than the one before.
+
+Each round's edges are written to the shared folder by one job. So the plan of
+a round never contains the rounds before it, and a lost executor never sends
+the work back to the first round.
 """
 
 from __future__ import annotations
@@ -23,41 +21,38 @@ from pyspark.sql import functions as F
 from tundra import workspace
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
+    """(src, dst) with src > dst: each node's larger neighbours linked to its smallest neighbour or itself."""
+    both = edges.union(edges.select("dst", "src"))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.join(lowest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """(src, dst) with src > dst: each node and its smaller neighbours linked to the smallest of them."""
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    others = edges.join(lowest, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return others.union(lowest).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every node of ``nodes``; ``edges`` has columns ``src`` and ``dst`` (either direction).
 
     The component is the smallest id in the node's component.
     """
-    both = workspace.materialize(
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct(),
-        "component-edges",
-    )
-    labels = both.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.select(F.col("id").alias("dst"), "label"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("label").alias("nb"))
-        )
-        hooked = labels.join(neighbour_min, "id").select(
-            "id", F.col("label").alias("old"), F.least("label", "nb").alias("label")
-        )
-        parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
-        )
-        written = workspace.materialize(jumped.withColumn("changed", F.col("label") != F.col("old")), "component-labels")
-        labels = written.select("id", "label")
-        if written.where(F.col("changed")).limit(1).count() == 0:
+    links = edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = workspace.materialize(links.distinct(), "component-edges")
+    mark = lambda df: df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+    before = mark(links)
+    while before[0]:
+        links = workspace.materialize(small_star(large_star(links)), "component-edges")
+        now = mark(links)
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = now
     return (
         nodes.select("id")
         .distinct()
-        .join(labels, "id", "left")
-        .select("id", F.coalesce("label", "id").alias("component"))
+        .join(links.select(F.col("src").alias("id"), "dst"), "id", "left")
+        .select("id", F.coalesce("dst", "id").alias("component"))
     )

@@ -263,9 +263,12 @@ def fit_temperature_model(panel: DataFrame, features=PREDICT_FEATURES) -> DataFr
     """Ordinary least squares with intercept over all complete panel rows (MLlib, normal equations).
 
     Returns the model as a table of (term, coefficient) rows, ``intercept`` first.
+    Without a complete row all coefficients are NULL, and so are the predictions.
     """
     spark = panel.sparkSession
     train = panel.select(mean_temperature().alias("label"), *[F.col(f).cast("double").alias(f) for f in features]).dropna()
+    if train.isEmpty():
+        return spark.createDataFrame([(t, None) for t in ("intercept", *features)], "term string, coefficient double")
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(train)
     model = LinearRegression(
         featuresCol="features", labelCol="label", solver="normal", regParam=0.0, fitIntercept=True
@@ -283,12 +286,12 @@ def apply_temperature_model(panel: DataFrame, model: DataFrame, features=PREDICT
     size, so its coefficients become literals of one column expression.
     """
     coef = {r["term"]: r["coefficient"] for r in model.collect()}
-    terms = [(F.lit(coef[f]), f) for f in features]
+    terms = [(F.lit(coef[f]).cast("double"), f) for f in features]
     return panel.select(
         "country",
         "year",
         mean_temperature().alias("label"),
-        linear_prediction(F.lit(coef["intercept"]), terms).alias("prediction"),
+        linear_prediction(F.lit(coef["intercept"]).cast("double"), terms).alias("prediction"),
     )
 
 
@@ -306,10 +309,11 @@ def fit_country_models(panel: DataFrame, min_rows: int = 4, tolerance: float = 1
         F.count(ty).alias("n"),
         F.avg(ty).alias("my"), F.avg(t1).alias("m1"), F.avg(t2).alias("m2"),
         F.var_pop(t1).alias("c11"), F.var_pop(t2).alias("c22"),
+        (stats.varies(t1) & stats.varies(t2)).alias("varied"),
         F.covar_pop(t1, t2).alias("c12"), F.covar_pop(t1, ty).alias("c1y"), F.covar_pop(t2, ty).alias("c2y"),
     )
     det = F.col("c11") * F.col("c22") - F.col("c12") * F.col("c12")
-    ok = (F.col("n") >= min_rows) & (F.col("c11") > 0) & (F.col("c22") > 0) & (
+    ok = (F.col("n") >= min_rows) & F.col("varied") & (
         det > F.lit(tolerance) * F.col("c11") * F.col("c22")
     )
     b1 = (F.col("c22") * F.col("c1y") - F.col("c12") * F.col("c2y")) / det

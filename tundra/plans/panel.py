@@ -226,12 +226,15 @@ def wide_column_roundtrip(spark: SparkSession, panel: DataFrame, target: str, ca
 
 
 def touched_keys(arrivals: DataFrame, countries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(code, year) pairs the arriving readings touch, and the panel keys they map to."""
-    codes = arrivals.select(country_code().alias("code"), year_text().alias("year")).distinct()
-    keys = codes.join(temperature.country_names(countries), "code").select(
-        F.upper("country").alias("country"), F.col("year").try_cast("int").alias("year")
-    ).distinct()
-    return codes, keys
+    """(code, year) pairs to recompute for the arriving readings, and the panel keys they map to.
+
+    Codes that share a country's name share its rows, so all of them are recomputed.
+    """
+    arrived = arrivals.select(country_code().alias("code"), year_text().alias("year")).distinct()
+    names = temperature.country_names(countries).select("code", F.upper("country").alias("country"))
+    touched = arrived.join(names, "code").select("country", "year").distinct()
+    codes = touched.join(names, "country").select("code", "year").distinct()
+    return codes, touched.select("country", F.col("year").try_cast("int").alias("year")).distinct()
 
 
 def refresh_panel(
@@ -272,10 +275,13 @@ def run_panel_job(
     fmt: str | None = None,
     document_format: str = "json",
     document_options: dict | None = None,
+    mode: str = "errorifexists",
 ) -> KeyedTable:
     """Read the four sources with fixed schemas, build the panel, write documents and upsert the keyed table.
 
     ``target`` receives ``documents/`` and ``table/`` (the keyed panel).
+    ``mode`` is the save mode of the documents: ``overwrite`` replaces those of
+    an earlier run. A panel that repeats a key is rejected before anything is written.
     Text inputs are read permissively, so a malformed cell becomes NULL.
     """
     readings = tables.read_table(spark, readings_path, schemas.READINGS, fmt=fmt, header=False)
@@ -284,10 +290,11 @@ def run_panel_job(
     vehicles = tables.read_table(spark, vehicles_path, schemas.VEHICLES, fmt=fmt, header=True)
     panel = country_year_panel(readings, countries, emissions, vehicles, keep_sums=True).cache()
     try:
+        table = keyed_panel(spark, f"{target}/table")
+        table.check_unique(panel)
         files.write_documents(
-            panel_documents(panel), f"{target}/documents", fmt=document_format, options=document_options
+            panel_documents(panel), f"{target}/documents", fmt=document_format, mode=mode, options=document_options
         )
-        table = keyed_panel(spark, f"{target}/table")
         table.upsert(panel.select(*schemas.PANEL_COLUMNS))
     finally:
         panel.unpersist()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tundra import schemas, workspace
 from tundra.functions.dates import (
@@ -115,12 +116,18 @@ def run_readings_validation(spark: SparkSession, readings: DataFrame, countries:
         "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     )
     files.write_parquet(classified, target, partition_by=["status"])
-    return spark.read.parquet(f"{target}/status=quarantine")
+    return read_status(spark, target, "quarantine")
+
+
+def read_status(spark: SparkSession, target: str, status: str) -> DataFrame:
+    """Readings with ``reason`` written under ``status``; none if no reading had it."""
+    schema = T.StructType([*schemas.READINGS.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(target).where(F.col("status") == status).drop("status")
 
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
     """The valid rows written by ``run_readings_validation``."""
-    return spark.read.parquet(f"{target}/status=clean").drop("reason")
+    return read_status(spark, target, "clean").drop("reason")
 
 
 def suspect_readings(readings: DataFrame, min_rows: int = 10, threshold: float = 4.0) -> DataFrame:

@@ -46,6 +46,11 @@ class KeyedTable:
                 found.append(int(m.group(1)))
         return sorted(found)
 
+    def last_number(self) -> int:
+        """The highest version number in use, committed or left by a write that was killed; 0 if there is none."""
+        names = map(_VERSION.match, fs.list_names(self.spark, self.path))
+        return max((int(m.group(1)) for m in names if m), default=0)
+
     def read(self, version: int | None = None) -> DataFrame:
         """Contents at ``version`` (default: latest); an empty table before the first upsert."""
         versions = self.versions()
@@ -78,7 +83,7 @@ class KeyedTable:
             current = self.read(versions[-1]) if versions else None
             keys = (replace_keys if replace_keys is not None else staged).select(*self.keys).distinct()
             merged = staged if current is None else current.join(keys, self.keys, "left_anti").unionByName(staged)
-            version = (versions[-1] + 1) if versions else 1
+            version = self.last_number() + 1
             merged.write.mode("errorifexists").parquet(f"{self.path}/v={version}")
         finally:
             fs.delete_own(self.spark, staging)
