@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +12,7 @@ from tundra.operators.components import connected_components
 from tundra.plans import analysis, panel, readings
 from tundra.sinks.keyed import KeyedTable
 from tundra.sources import tables
+from tundra.streaming import readings_stream, replay
 
 
 def test_long_chain_with_random_numbers_is_one_component(spark):
@@ -70,3 +72,16 @@ def test_prediction_without_a_complete_row_is_null(spark, data_root):
     bare = rows.withColumn(analysis.PREDICT_FEATURES[0], F.lit(None).cast("double"))
     predicted = analysis.apply_temperature_model(bare, analysis.fit_temperature_model(bare))
     assert predicted.where("prediction is not null").count() == 0 < predicted.count()
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_ingest_keeps_every_distinct_reading(spark, data_root, tmp_path, files):
+    source = tables.readings(spark, f"{data_root}/sf0.001")
+    bounds = replay.arrival_bounds(source, 2)
+    for i in range(2):
+        replay.land_batches(source, str(tmp_path / "landing"), bounds, i, i + 1, files_per_batch=files)
+        readings_stream.ingest(
+            spark, str(tmp_path / "landing" / "batch-*"), str(tmp_path / "table"), str(tmp_path / "checkpoint"), files_per_batch=1
+        )
+    stored = readings_stream.read_ingested(spark, str(tmp_path / "table"))
+    assert stored.count() == source.distinct().count() == stored.distinct().count()

@@ -4,10 +4,9 @@ All three jobs read landing files with a file source (``maxFilesPerTrigger``
 keeps arrival order per micro-batch), keep their progress in a checkpoint
 folder, and can be stopped and restarted at any point:
 
-* ``ingest``: drops exact repeats across batches with a watermarked
-  ``dropDuplicates`` (state is evicted once ``received_at`` falls behind the
-  watermark, so it stays bounded) and appends to a Parquet table partitioned
-  by year through the exactly-once file sink;
+* ``ingest``: drops exact repeats within a batch and against the stored rows of
+  the same arrival times, and appends the rest, however late, to a Parquet
+  table partitioned by year;
 * ``monthly_country``: per micro-batch, late rows go to a quarantine table and
   the rest are reduced to per-(country, month) sums folded into a state
   snapshot written under the batch id (so a replayed batch rebuilds, never
@@ -49,22 +48,34 @@ def _run(writer, available_now: bool = True):
 # ------------------------------------------------------------------ ingest
 
 
-def ingest(spark: SparkSession, source: str, target: str, checkpoint: str, watermark: str = "7 days", available_now: bool = True):
-    """Append distinct readings to ``target`` (Parquet, partitioned by year of date)."""
-    stream = read_landing(spark, source)
-    deduped = stream.withWatermark("received_at", watermark).dropDuplicates(COLUMNS)
-    out = deduped.withColumn("year", year_text().try_cast("int"))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year")
-        .outputMode("append")
-    )
-    return _run(writer.option("path", target), available_now)
+def ingest(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 100, available_now: bool = True):
+    """Append distinct readings to ``target`` (Parquet, one folder per micro-batch, partitioned by year of date).
+
+    No row is dropped for arriving late: repeats are recognised against the
+    rows already stored, of which only those of the batch's arrival times are
+    read. A micro-batch that runs again after a failure replaces its own folder.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        own = f"batch={batch_id}"
+        stored_schema = T.StructType([*schemas.READINGS.fields, T.StructField("batch", T.LongType())])
+        rows = batch.select(COLUMNS).distinct()
+        if any(name.startswith("batch=") and name != own for name in fs.list_names(spark, target)):
+            first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+            stored = spark.read.schema(stored_schema).parquet(target).where(F.col("batch") != batch_id)
+            at = F.col("received_at")
+            stored = stored.where(at.isNull() | at.between(F.lit(first), F.lit(last))).select([F.col(c).alias(f"_{c}") for c in COLUMNS])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in COLUMNS]
+            rows = rows.join(stored, same, "left_anti")
+        by_year = rows.withColumn("year", year_text().try_cast("int"))
+        by_year.write.mode("overwrite").partitionBy("year").parquet(f"{target}/{own}")
+
+    stream = read_landing(spark, source, files_per_batch)
+    return _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*COLUMNS)
+    return spark.read.schema(schemas.READINGS).parquet(target).select(*COLUMNS)
 
 
 # --------------------------------------------------------- monthly country
