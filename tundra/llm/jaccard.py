@@ -192,10 +192,18 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
 
     placed = members.join(parts.withColumnRenamed("id", "doc_id"), "doc_id").select("key", "doc_id", "component")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_members = workspace.materialize(placed.join(split, "key"), "jaccard-open")
-    a, b = open_members.alias("a"), open_members.alias("b")
-    across = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")))
-    more = verified(possible(across.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))), texts, width, threshold)
+    details = firsts.select("doc_id", "n", "counts", "keys")
+    open_members = workspace.materialize(placed.join(split, "key").join(details, "doc_id"), "jaccard-open")
+    a, b = (open_members.select(*[F.col(c).alias(f"{side}_{c}") for c in open_members.columns]) for side in "ab")
+    # A pair may share many keys; it counts at the lowest of them.
+    across = a.join(
+        b,
+        (F.col("a_key") == F.col("b_key"))
+        & (F.col("a_component") < F.col("b_component"))
+        & reaches(overlap, F.col("a_n"), F.col("b_n"), threshold)
+        & (F.array_min(F.array_intersect("a_keys", "b_keys")) == F.col("a_key")),
+    )
+    more = verified(across.select(F.col("a_doc_id").alias("src"), F.col("b_doc_id").alias("dst")), texts, width, threshold)
 
     edges = links.union(more).union(classes.where("doc_id != head").select(F.col("head").alias("src"), F.col("doc_id").alias("dst")))
     groups = connected_components(classes.select(F.col("doc_id").alias("id")), edges)
