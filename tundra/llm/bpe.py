@@ -42,10 +42,14 @@ class Codec:
         self.ranks = {base64.b64decode(t).decode("latin-1"): int(r) for t, r in map(str.split, rank_file.splitlines())}
         self.tokens = {r: t for t, r in self.ranks.items()}
         self.bytes = {r: t.encode("latin-1") for t, r in self.ranks.items()}
-        self.automaton = ahocorasick.Automaton()
+        self.single = {t: (1, r) for t, r in self.ranks.items() if len(t) == 1}
+        self.automaton, self.longer = ahocorasick.Automaton(), ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token, (len(token), rank))
+            if len(token) > 1:
+                self.longer.add_word(token, (len(token), rank))
         self.automaton.make_automaton()
+        self.longer.make_automaton()
         self.split = regex.compile(PATTERN).findall
         self.halves = lru_cache(None)(self._halves)
         self.compatible = lru_cache(pairs)(self._compatible)
@@ -77,12 +81,15 @@ class Codec:
 
     def _search(self, raw: str) -> list[int]:
         """The compatible token sequence that covers ``raw``; a position found to lead nowhere is not entered again."""
-        longest = [(0, 0)] * len(raw)
-        for end, found in self.automaton.iter(raw):
-            longest[end + 1 - found[0]] = found  # ends only grow, so the longest one is written last
         compatible, shorter = self.compatible, self.shorter
+        path = [token for _, (_, token) in self.automaton.iter_long(raw)]
+        if all(map(compatible, path, path[1:])):
+            return path  # taking the longest token each time was right throughout
+        longest = list(map(self.single.__getitem__, raw))
+        for end, found in self.longer.iter(raw):
+            longest[end + 1 - found[0]] = found  # ends only grow, so the longest one is written last
         dead: set[int] = set()
-        path: list[int] = []
+        path = []
         at, last = 0, -1
         size, token = longest[0]
         while True:
