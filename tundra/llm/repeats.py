@@ -112,7 +112,7 @@ def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
     begins = np.cumsum([0] + [len(r) + 1 for r in raw])
     data[begins[1:-1] - 1] = 1
     order = suffix_array(data, SPAN)
-    long = common_prefixes(data, order, SPAN) >= SPAN
+    long = common_prefixes(data, order, SPAN, least=SPAN) >= SPAN
     inside = np.concatenate([np.arange(a, a + len(r) - SPAN + 1) for a, r in zip(begins, raw)])
     whole = np.zeros(len(data), bool)
     whole[inside] = True

@@ -121,11 +121,12 @@ def induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray) -> np.ndar
     return np.concatenate(out)
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int, least: int = 0) -> np.ndarray:
     """At each position, how many symbols its suffix shares with the one before it in ``order``, ``depth`` at most.
 
     Found for all positions at once, in text order, by trying ever shorter
-    strings and comparing their hashes.
+    strings and comparing their hashes. Positions that can no longer reach
+    ``least`` are not followed further, and what they share is a lower bound.
     """
     before = np.full(len(data), -1)
     before[order[1:]] = order[:-1]
@@ -139,5 +140,6 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
         equal = inside.copy()
         equal[inside] = hashes[a[inside]] == hashes[b[inside]]
         shared[at[equal]] += width
+        at = at[shared[at] + width > least]
         width //= 2
     return np.minimum(shared, depth)
