@@ -52,37 +52,6 @@ def first_line(spark: SparkSession, path: str) -> str:
     return "" if line is None else str(line)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if it exists, so a marker is written once."""
-    fs, p = _fs(spark, path)
-    stream = fs.create(p, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-    finally:
-        stream.close()
-    return "\n".join(lines)
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder the calling job created itself in this run (staging output)."""
     fs, p = _fs(spark, path)
