@@ -165,11 +165,12 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     are described each, and the id is in one component. Null ids are components
     of their own.
     """
-    described = workspace.materialize(describe(docs, width, threshold), "jaccard-index")
-    heads = described.where("n > 0 and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("head"))
+    described = workspace.materialize(describe(docs, width, threshold).withColumn("row", F.monotonically_increasing_id()), "jaccard-index")
     known = described.where("n > 0 and doc_id is not null")
+    heads = known.groupBy("same").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    heads = workspace.materialize(heads.select("same", F.col("first.doc_id").alias("head"), "first.row"), "jaccard-heads")
     classes = workspace.materialize(known.select("doc_id", "same").distinct().join(heads, "same").select("doc_id", "head"), "jaccard-classes")
-    firsts = known.join(heads.select("same", F.col("head").alias("doc_id")), ["same", "doc_id"]).dropDuplicates(["same"])
+    firsts = known.join(heads.select("row"), "row")
     entries = firsts.select("doc_id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = workspace.materialize(entries.join(shared.select("key", "first"), "key"), "jaccard-members")
@@ -192,16 +193,15 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
 
     placed = members.join(parts.withColumnRenamed("id", "doc_id"), "doc_id").select("key", "doc_id", "component")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    details = firsts.select("doc_id", "n", "counts", "keys")
-    open_members = workspace.materialize(placed.join(split, "key").join(details, "doc_id"), "jaccard-open")
+    open_members = workspace.materialize(placed.join(split, "key").join(points, "doc_id"), "jaccard-open")
     a, b = (open_members.select(*[F.col(c).alias(f"{side}_{c}") for c in open_members.columns]) for side in "ab")
-    # A pair may share many keys; it counts at the lowest of them.
+    # The sizes alone rule out many pairs, at less cost than the points.
     across = a.join(
         b,
         (F.col("a_key") == F.col("b_key"))
         & (F.col("a_component") < F.col("b_component"))
-        & reaches(overlap, F.col("a_n"), F.col("b_n"), threshold)
-        & (F.array_min(F.array_intersect("a_keys", "b_keys")) == F.col("a_key")),
+        & reaches(F.least("a_n", "b_n"), F.col("a_n"), F.col("b_n"), threshold)
+        & reaches(overlap, F.col("a_n"), F.col("b_n"), threshold),
     )
     more = verified(across.select(F.col("a_doc_id").alias("src"), F.col("b_doc_id").alias("dst")), texts, width, threshold)
 
