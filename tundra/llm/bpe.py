@@ -7,8 +7,8 @@ position, and a search takes the longest one that is compatible with the token
 before it, falling back to shorter ones and, when none is left, one token
 back. Two adjacent tokens are compatible if merging their joined bytes would
 give the same two tokens; a sequence whose neighbours are all compatible is
-the one that the merges produce. Compatibility is remembered per pair, and
-whole pieces are remembered too, both within fixed bounds.
+the one that the merges produce. Compatibility is remembered per pair, and the
+ids of words are remembered too, both within fixed bounds.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ NEVER = 1 << 60
 class Codec:
     """Encoder and decoder of one vocabulary, given as the text of a rank file (base-64 token, rank)."""
 
-    def __init__(self, rank_file: str, pieces: int = 300_000, pairs: int = 1_000_000):
+    def __init__(self, rank_file: str, units: int = 300_000, pairs: int = 250_000):
         self.ranks = {base64.b64decode(t).decode("latin-1"): int(r) for t, r in map(str.split, rank_file.splitlines())}
         self.tokens = {r: t for t, r in self.ranks.items()}
         self.bytes = {r: t.encode("latin-1") for t, r in self.ranks.items()}
@@ -50,8 +50,7 @@ class Codec:
         self.halves = lru_cache(None)(self._halves)
         self.compatible = lru_cache(pairs)(self._compatible)
         self.shorter = lru_cache(None)(self._shorter)
-        self.piece = lru_cache(pieces)(self._piece)
-        self.unit = lru_cache(pieces)(self._unit)
+        self.unit = lru_cache(units)(self._unit)
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers.
@@ -66,9 +65,11 @@ class Codec:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def _unit(self, text: str) -> bytes:
+        """Ids of a unit; one of several pieces takes them from its pieces, each of which is a unit by itself."""
         if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
-            return self.piece(text)
-        return b"".join(map(self.piece, self.split(text)))
+            return self._piece(text)
+        pieces = self.split(text)
+        return self._piece(text) if len(pieces) == 1 else b"".join(map(self.unit, pieces))
 
     def _piece(self, text: str) -> bytes:
         raw = text if text.isascii() else text.encode("utf-8").decode("latin-1")

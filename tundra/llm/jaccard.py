@@ -37,7 +37,7 @@ from tundra.operators.components import connected_components
 GROUPS = 64
 
 
-@lru_cache(500_000)
+@lru_cache(100_000)
 def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word)
 
