@@ -105,6 +105,28 @@ def test_similar_documents_on_odd_rows(odd_documents):
     assert jaccard.similar_groups(odd_documents.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    # Made-up texts: two groups of copies with repeated and missing ids, and one id with two different texts.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    big = 2**60 + 1
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (big, c), (big, c), (big, d), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((tuple(r) for r in jaccard.drop_similar(docs).collect()), key=str)
+    assert kept == sorted([(1, a), (None, b), (big, c), (big, d), (None, ""), (None, None)], key=str)
+    # Removal of repeated passages then leaves the texts whole.
+    left = repeats.drop_repeats(jaccard.drop_similar(docs)).collect()
+    assert sorted(r["text"] for r in left) == sorted(["", "", a, b, c, d])
+
+
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    # Made-up texts: id 5 repeats with three of them, and each is similar to another document's.
+    texts = [[f"{name}{i}" for i in range(60)] for name in "abc"]
+    rows = [(5, " ".join(t)) for t in texts] + [(6 + k, " ".join([*t, "more"])) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (9, "apart")], "doc_id long, text string")
+    found = {(r["doc_id"], r["component_id"]) for r in jaccard.similar_groups(docs).collect()}
+    assert found == {(5, 5), (6, 5), (7, 5), (8, 5), (9, 9)}
+
+
 def test_top_partners_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(400)} | {i: [0.5] * 8 for i in range(400, 700)}

@@ -22,7 +22,7 @@ limited to those that are still in different components.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -103,7 +103,10 @@ def index_keys(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
 
 
 def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(doc_id, n, same, counts, keys) per row of ``docs`` (doc_id, text): set size, set digest, group counts, index keys."""
+    """(doc_id, text_key, n, same, counts, keys) per row of ``docs`` (doc_id, text).
+
+    These are the digests of the text and of its set, the set's size, group counts and index keys.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         classes = SizeClasses(threshold)
@@ -113,17 +116,28 @@ def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
                 sets = [shingles(t, width) for t in part["text"]]
                 yield pd.DataFrame(
                     {
-                        "doc_id": part["doc_id"].to_numpy(),
+                        "doc_id": part["doc_id"],
+                        "named": part["named"],
+                        "text_key": part["text_key"],
                         "n": [len(s) for s in sets],
                         "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                         "counts": [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets],
                         "keys": [index_keys(s, classes).view(np.int64) if len(s) else [] for s in sets],
-                    }
+                    },
+                    index=part.index,
                 )
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n long, same binary, counts array<int>, keys array<long>"
+    # A null among the ids would turn them into floats, which round large ones.
+    ids = [F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named")]
+    described = docs.select(*ids, "text", text_key().alias("text_key")).mapInPandas(
+        run, "doc_id long, named boolean, text_key binary, n long, same binary, counts array<int>, keys array<long>"
     )
+    return described.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
+
+
+def text_key() -> Column:
+    """Digest by which a text is found again in the documents."""
+    return F.unhex(F.md5("text"))
 
 
 def reaches(overlap: Column, a: Column, b: Column, threshold: float) -> Column:
@@ -132,10 +146,13 @@ def reaches(overlap: Column, a: Column, b: Column, threshold: float) -> Column:
     return overlap * 100 >= (a + b - overlap) * percent
 
 
-def verified(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (src, dst) whose texts in ``docs`` (doc_id, text) are linked, compared on their whole sets."""
+def verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], width: int, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (src, dst) that are linked, compared on the whole sets of their texts.
+
+    ``texts`` gives (row, text) for a table of rows.
+    """
     pairs = workspace.materialize(pairs.distinct(), "jaccard-pairs")
-    ids = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
+    rows = pairs.select(F.col("src").alias("row")).union(pairs.select("dst")).distinct()
 
     @F.pandas_udf("binary")
     def as_set(texts: pd.Series) -> pd.Series:
@@ -150,50 +167,54 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) ->
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    sets = workspace.materialize(docs.join(ids, "doc_id").select("doc_id", as_set("text").alias("s")), "jaccard-sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("s").alias(f"{name}_set"))
+    sets = workspace.materialize(texts(rows).select("row", as_set("text").alias("s")), "jaccard-sets")
+    side = lambda name: sets.select(F.col("row").alias(name), F.col("s").alias(f"{name}_set"))
     both = pairs.join(side("src"), "src").join(side("dst"), "dst")
     return both.where(linked("src_set", "dst_set")).select("src", "dst")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """(doc_id, n_shingles, component_id) per row of ``docs`` (doc_id, text).
+def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Rows (row, doc_id, text_key, n, head) of ``docs`` (doc_id, text) and links (src, dst) between their heads.
 
-    Texts are linked if the Jaccard similarity of their shingle sets reaches
-    ``threshold`` (in whole percent); the component is the smallest id that
-    links lead to. Texts without words link to nothing. Rows that repeat an id
-    are described each, and the id is in one component. Null ids are components
-    of their own.
+    Rows are numbered, so ids may repeat or be null. The head is one row of all
+    that have the same set; a row without words is its own. The links lead from
+    each head to all that are similar to it, directly or over others.
     """
     described = workspace.materialize(describe(docs, width, threshold).withColumn("row", F.monotonically_increasing_id()), "jaccard-index")
-    known = described.where("n > 0 and doc_id is not null")
-    heads = known.groupBy("same").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    heads = workspace.materialize(heads.select("same", F.col("first.doc_id").alias("head"), "first.row"), "jaccard-heads")
-    classes = workspace.materialize(known.select("doc_id", "same").distinct().join(heads, "same").select("doc_id", "head"), "jaccard-classes")
-    firsts = known.join(heads.select("row"), "row")
-    entries = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    known = described.where("n > 0")
+    heads = workspace.materialize(known.groupBy("same").agg(F.min("row").alias("head")), "jaccard-heads")
+    columns = ["row", "doc_id", "text_key", "n", "head"]
+    wordless = described.where("n = 0").withColumn("head", F.col("row"))
+    rows = workspace.materialize(known.join(heads, "same").select(columns).union(wordless.select(columns)), "jaccard-rows")
+    firsts = known.join(heads.select(F.col("head").alias("row")), "row")
+    entries = firsts.select("row", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = workspace.materialize(entries.join(shared.select("key", "first"), "key"), "jaccard-members")
 
-    points = firsts.select("doc_id", "n", "counts").join(members.select("doc_id").distinct(), "doc_id")
+    points = firsts.select("row", "n", "counts").join(members.select("row").distinct(), "row")
     points = workspace.materialize(points, "jaccard-points")
     overlap = F.expr("aggregate(zip_with(a_counts, b_counts, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
 
     def possible(pairs: DataFrame) -> DataFrame:
         """Distinct ``pairs`` whose points allow the threshold."""
-        side = lambda key, name: points.select(F.col("doc_id").alias(key), F.col("n").alias(f"{name}_n"), F.col("counts").alias(f"{name}_counts"))
+        side = lambda key, name: points.select(F.col("row").alias(key), F.col("n").alias(f"{name}_n"), F.col("counts").alias(f"{name}_counts"))
         joined = pairs.distinct().join(side("src", "a"), "src").join(side("dst", "b"), "dst")
         return joined.where(reaches(overlap, F.col("a_n"), F.col("b_n"), threshold)).select("src", "dst")
 
-    texts = docs.select("doc_id", "text").where("doc_id is not null").dropDuplicates(["doc_id"])
-    star = members.where("doc_id != first").select(F.col("first").alias("src"), F.col("doc_id").alias("dst"))
+    distinct_texts = docs.select(text_key().alias("text_key"), "text").dropDuplicates(["text_key"])
+
+    def texts(wanted: DataFrame) -> DataFrame:
+        """(row, text) of the heads ``wanted`` (row)."""
+        return rows.where("row = head").select("row", "text_key").join(wanted, "row").join(distinct_texts, "text_key")
+
+    star = members.where("row != first").select(F.col("first").alias("src"), F.col("row").alias("dst"))
     links = workspace.materialize(verified(possible(star), texts, width, threshold), "jaccard-links")
-    nodes = members.select(F.col("doc_id").alias("id")).distinct()
+    nodes = members.select(F.col("row").alias("id")).distinct()
     parts = workspace.materialize(connected_components(nodes, links), "jaccard-parts")
 
-    placed = members.join(parts.withColumnRenamed("id", "doc_id"), "doc_id").select("key", "doc_id", "component")
+    placed = members.join(parts.withColumnRenamed("id", "row"), "row").select("key", "row", "component")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_members = workspace.materialize(placed.join(split, "key").join(points, "doc_id"), "jaccard-open")
+    open_members = workspace.materialize(placed.join(split, "key").join(points, "row"), "jaccard-open")
     a, b = (open_members.select(*[F.col(c).alias(f"{side}_{c}") for c in open_members.columns]) for side in "ab")
     # The sizes alone rule out many pairs, at less cost than the points.
     across = a.join(
@@ -203,22 +224,50 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
         & reaches(F.least("a_n", "b_n"), F.col("a_n"), F.col("b_n"), threshold)
         & reaches(overlap, F.col("a_n"), F.col("b_n"), threshold),
     )
-    more = verified(across.select(F.col("a_doc_id").alias("src"), F.col("b_doc_id").alias("dst")), texts, width, threshold)
+    more = verified(across.select(F.col("a_row").alias("src"), F.col("b_row").alias("dst")), texts, width, threshold)
+    return rows, links.union(more)
 
-    edges = links.union(more).union(classes.where("doc_id != head").select(F.col("head").alias("src"), F.col("doc_id").alias("dst")))
-    groups = connected_components(classes.select(F.col("doc_id").alias("id")), edges)
-    return described.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
 
+def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """(doc_id, n_shingles, component_id) per row of ``docs`` (doc_id, text).
 
-def drop_similar(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document per group of similar texts, the one with the smallest id; see ``similar_groups``.
-
-    Rows that repeat an id are all kept or all dropped, and rows without id are kept.
+    Texts are linked if the Jaccard similarity of their shingle sets reaches
+    ``threshold`` (in whole percent); the component is the smallest id that
+    links lead to. Texts without words link to nothing. Rows that repeat an id
+    are compared each, and the id is in one component. Rows without id link like
+    others; the component is null where links lead to no id.
+    """
+    rows, links = similar_rows(docs, width, threshold)
+    ids = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("head").alias("src"), F.max("head").alias("last"))
+    same_id = rows.join(ids.where("src < last"), "doc_id").select("src", F.col("head").alias("dst"))
+    heads = rows.groupBy(F.col("head").alias("id")).agg(F.min("doc_id").alias("low"))
+    parts = workspace.materialize(connected_components(heads, links.union(same_id)).join(heads, "id"), "jaccard-parts")
+    lowest = parts.groupBy("component").agg(F.min("low").alias("component_id"))
+    named = parts.join(lowest, "component").select(F.col("id").alias("head"), "component_id")
+    return rows.join(named, "head").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+
+
+def drop_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with exactly one row per group of similar texts, one with the smallest id; see ``similar_groups``.
+
+    Only the texts make a group here: rows that share an id but not their text
+    are judged each. A row without id stays only if no row of its group has one.
+    Texts without words all stay.
     """
-    groups = similar_groups(docs, **options).where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    rows, links = similar_rows(docs, width, threshold)
+    rows = rows.where("n > 0")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    heads = rows.groupBy(F.col("head").alias("id")).agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("size"))
+    parts = workspace.materialize(connected_components(heads, links).join(heads, "id"), "jaccard-parts")
+    groups = parts.groupBy("component").agg(F.min("best").alias("best"), F.sum("size").alias("size")).where("size > 1")
+    chosen = parts.join(groups.select("component", F.col("best.row").alias("chosen")), "component").select(F.col("id").alias("head"), "chosen")
+    # Rows are found again by id and text; where both repeat, one of the equal rows is taken.
+    places = rows.join(chosen, "head").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    places = places.agg(F.max(F.col("row") == F.col("chosen")).alias("stays"), F.count(F.lit(1)).alias("times"))
+    places = workspace.materialize(places.where("not stays or times > 1"), "jaccard-dropped")
+    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
+    repeated = docs.join(places.where("stays"), here, "left_semi").withColumn("_key", text_key())
+    return docs.join(places, here, "left_anti").union(repeated.dropDuplicates(["doc_id", "_key"]).drop("_key"))
 
 
 def similar_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
