@@ -67,6 +67,14 @@ def test_repeats_match_brute_force(odd_documents, monkeypatch, crowd):
     assert repeats.drop_repeats(odd_documents).columns == odd_documents.columns
 
 
+def test_lines_that_repeat_at_once_match_brute_force(spark):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("abcdefgh ", k=size)) + "\n" for size in (98, 99, 100, 101, 102)]
+    texts = [line * 8 for line in lines]
+    rows = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [bytes(r["kept"]) for r in sorted(rows)] == removed_by_brute_force(texts)
+
+
 def components_by_brute_force(texts, width, percent):
     sets = {}
     for i, text in texts.items():

@@ -62,7 +62,7 @@ def stretches(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     # In a text that repeats itself within a stretch the anchor comes again; a new stretch begins there.
     edge = np.full(width - 1, ~np.uint64(0))
     places = np.flatnonzero(grams == ~sliding_minimum(np.concatenate([edge, ~anchors, edge]), width))
-    again = places[:-1][(np.diff(places) < width) & (grams[places[1:]] == grams[places[:-1]])] + 1
+    again = places[:-1][(np.diff(places) <= width) & (grams[places[1:]] == grams[places[:-1]])] + 1
     fresh[again[again < len(fresh)]] = True
     starts = np.flatnonzero(fresh)
     sizes = np.diff(starts, append=len(anchors))
