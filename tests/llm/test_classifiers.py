@@ -81,3 +81,9 @@ def test_rule_counts_match_a_plain_count(odd_documents):
         covered = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)} if len(words) < 500 else None
         assert r["n_words"] == len(words) and r["word_chars"] == sum(map(len, words))
         assert covered is None or r["n_repeat_words"] == len(covered)
+
+
+def test_repeated_words_are_found_beside_windows_with_a_similar_hash(spark):
+    # Made-up words: the hashes of "w83414 b c" and "w203035 b c" agree in their upper 36 bits.
+    docs = spark.createDataFrame([(1, "w83414 b c x w203035 b c y w83414 b c")], "doc_id long, text string")
+    assert rules.text_counts(docs).first()["n_repeat_words"] == 6

@@ -22,9 +22,6 @@ from tundra import workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Bits that hold a window's position beside its hash.
-POSITION_BITS = 28
-
 #: Rule name, measure, and its limits: a vote for good up to the first (if any), for bad from the second, none otherwise.
 RULES = {
     "odd_characters": ("100 * n_odd / n_words", 10, 30),
@@ -41,8 +38,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, counts...) of every whole text of ``docs`` (doc_id, text); a null text counts as empty.
 
     ``n_repeat_words`` counts the words in windows of three words that occur
-    twice or more in the text. Each window becomes one number, its hash above
-    its position; after sorting these, equal windows are neighbours, and
+    twice or more in the text. Each window becomes a pair of its hash and its
+    position; after sorting these, equal windows are neighbours, and
     neighbours with equal hashes are compared word by word. The words covered
     follow from the distances between the repeated windows' positions.
     """
@@ -56,17 +53,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit("!")).alias("n_exclamations"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
     )
-    low = (1 << POSITION_BITS) - 1
     windows = F.expr(
-        f"sort_array(transform(slice(w, 1, greatest(size(w) - 2, 0)), (x, i) ->"
-        f" (xxhash64(x, get(w, i + 1), get(w, i + 2)) & ~{low}L) | i))"
+        "sort_array(transform(slice(w, 1, greatest(size(w) - 2, 0)), (x, i) ->"
+        " named_struct('hash', xxhash64(x, get(w, i + 1), get(w, i + 2)), 'place', i)))"
     )
     same = lambda k: (
-        f"(get(h, {k}) is not null and (get(h, {k}) & ~{low}L) = (x & ~{low}L)"
-        f" and slice(w, cast(get(h, {k}) & {low}L as int) + 1, 3) = slice(w, cast(x & {low}L as int) + 1, 3))"
+        f"(get(h, {k}) is not null and get(h, {k}).hash = x.hash"
+        f" and slice(w, get(h, {k}).place + 1, 3) = slice(w, x.place + 1, 3))"
     )
-    repeated = F.expr(f"sort_array(transform(filter(h, (x, i) -> {same('i - 1')} or {same('i + 1')}), x -> x & {low}L))")
-    covered = F.expr("aggregate(transform(at, (x, i) -> least(coalesce(get(at, i + 1) - x, 3L), 3L)), 0L, (a, x) -> a + x)")
+    repeated = F.expr(f"sort_array(transform(filter(h, (x, i) -> {same('i - 1')} or {same('i + 1')}), x -> x.place))")
+    covered = F.expr("aggregate(transform(at, (x, i) -> least(coalesce(get(at, i + 1) - x, 3), 3)), 0L, (a, x) -> a + x)")
     return (
         base.withColumn("h", windows)
         .withColumn("at", repeated)
