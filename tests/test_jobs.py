@@ -18,7 +18,7 @@ from tundra import schemas
 from tundra.plans import analysis, geo, panel, readings, temperature
 from tundra.sources import tables
 
-from conftest import duckdb_rows, rows_of
+from table_compare import duckdb_rows, rows_of
 
 
 @pytest.fixture(scope="module")

@@ -18,7 +18,7 @@ from tundra.operators import spatial
 from tundra.plans import panel, temperature, vehicles
 from tundra.sources import fixed_width, tables
 
-from conftest import rows_of
+from table_compare import rows_of
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")

@@ -96,6 +96,24 @@ SELECT te.*, v.cars_in_use FROM te JOIN v ON v.vcountry = te.country AND v.vyear
 """
 
 
+def one_row_per_key(panel: DataFrame) -> DataFrame:
+    """The panel with one row per (country, year): the last when sorted by all columns, NULL lowest.
+
+    Several emission rows can match one country and year; a keyed table holds
+    only one of their panel rows. The choice depends on the rows alone, so
+    building the table at once or by refreshes keeps the same one.
+    """
+    rest = [c for c in schemas.PANEL_COLUMNS if c not in schemas.PANEL_KEYS]
+    last = panel.groupBy(*schemas.PANEL_KEYS).agg(F.max(F.struct(*rest)).alias("last"))
+    return last.select(*schemas.PANEL_KEYS, *[F.col(f"last.{c}").alias(c) for c in rest])
+
+
+KEYED_PANEL_SQL = f"""
+SELECT * FROM ({COUNTRY_YEAR_PANEL_SQL}) QUALIFY row_number() OVER (PARTITION BY country, year
+  ORDER BY {", ".join(c + " DESC NULLS LAST" for c in schemas.PANEL_COLUMNS)}) = 1
+"""
+
+
 def vehicles_country_only_join(te: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Trial join of the cars table to temperature-emissions rows on exact country only (many-to-many)."""
     cars = cars_table(vehicles)
@@ -258,7 +276,7 @@ def refresh_panel(
         # dynamic partition pruning skip the years no arrival touches.
         condition = condition & (readings_so_far["year"] == codes["year"].try_cast("int"))
     affected = readings_so_far.join(codes, condition, "left_semi")
-    rows = country_year_panel(affected, countries, emissions, vehicles)
+    rows = one_row_per_key(country_year_panel(affected, countries, emissions, vehicles))
     return table.upsert(rows, replace_keys=keys)
 
 
@@ -346,7 +364,7 @@ def panel_documents_export_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def panel_keyed_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """First batch: 2005-2009 rows with cars set to 0; second batch: the full panel."""
-    panel = country_year_panel(*source_tables(spark, data_dir)).cache()
+    panel = one_row_per_key(country_year_panel(*source_tables(spark, data_dir))).cache()
     try:
         table = keyed_panel(spark, workspace.fresh_dir(spark, "panel-keyed"))
         table.upsert(panel.where(F.col("year").between(2005, 2009)).withColumn("cars_in_use", F.lit(0)))
@@ -383,7 +401,8 @@ def incremental_panel_refresh_query(spark: SparkSession, data_dir: str) -> DataF
     readings, countries, emissions, vehicles = source_tables(spark, data_dir)
     table = keyed_panel(spark, workspace.fresh_dir(spark, "panel-incremental"))
     received = F.col("received_at")
-    table.upsert(country_year_panel(readings.where(received < F.lit(REFRESH_CUTOFF)), countries, emissions, vehicles))
+    known = readings.where(received < F.lit(REFRESH_CUTOFF))
+    table.upsert(one_row_per_key(country_year_panel(known, countries, emissions, vehicles)))
     bounds = [REFRESH_CUTOFF, *REFRESH_BATCH_STARTS, None]
     for start, end in zip(bounds[:-1], bounds[1:]):
         in_batch = received >= F.lit(start)
