@@ -11,6 +11,11 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
+def in_share(hashed: Column, share: float) -> Column:
+    """Whether a 64-bit hash falls into the first ``share`` of all hashes, however small that share is."""
+    return F.shiftrightunsigned(hashed, 1) <= F.lit(min(int(share * 2.0**63), 2**63 - 1))
+
+
 def sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """(doc_id, text, label) of about ``max_rows`` labelled documents at most, picked by a hash of the id.
 
@@ -25,6 +30,7 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> Dat
         .where(F.col("label") == F.col("most"))
         .select("doc_id", "label")
     )
-    known = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(votes, "doc_id")
-    share = min(1.0, max_rows / max(1, docs.select("doc_id").join(votes, "doc_id").count()))
-    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = docs.select("doc_id").join(votes, "doc_id")
+    picked = labelled.where(in_share(F.xxhash64("doc_id"), max_rows / max(1, labelled.count()))).distinct()
+    # Ids are sampled before any text is read; the bounded sample is broadcast, so no text is shuffled.
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")

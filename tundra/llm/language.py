@@ -191,9 +191,8 @@ def fit(docs: DataFrame, max_docs: int = 4_000, window: int = 40) -> LanguageFie
     hashed place of its text, so only short word lists reach the driver.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, max_docs / max(1, known.count()))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = known.where(labelled.in_share(F.xxhash64("doc_id", F.lit("language")), max_docs / max(1, known.count())))
     rows = picked.select("lang", words.alias("w"), F.xxhash64("doc_id", F.lit("window")).alias("h")).select(
         "lang", F.slice("w", (F.pmod("h", F.greatest(F.size("w") - window, F.lit(1))) + 1).cast("int"), F.lit(window)).alias("w")
     )
