@@ -36,3 +36,8 @@ def day_start_micros(day: Column) -> Column:
 def whole_days_since(instant: Column, day: Column) -> Column:
     """Whole days from 00:00 UTC of ``day`` to ``instant``, rounded down."""
     return F.floor((F.unix_micros(instant) - day_start_micros(day)) / F.lit(DAY_MICROS)).cast("int")
+
+
+def utc_year(instant: Column) -> Column:
+    """Calendar year of an instant in UTC, independent of the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(DAY_MICROS)).cast("int")))

@@ -64,6 +64,30 @@ def country_year_report(glaciers: DataFrame, places: DataFrame) -> DataFrame:
     return summary_by(rows, [F.col("country").alias("Country"), survey_year(F.col("BgnDate")).alias("Year")])
 
 
+def area_trend_by_country(surveys: DataFrame, places: DataFrame) -> DataFrame:
+    """Surveyed glacier area per country and year, and how fast the country's glaciers change in km2 per year.
+
+    Other glaciers are surveyed every year, so the slope compares each glacier
+    only with itself: deviations from its own mean year and area are summed up
+    per glacier first, then per country. It is NULL where no glacier has two years.
+    """
+    dated = surveys.where(F.col("src_date").rlike("^[0-9]{4}")).select(
+        "glac_id", F.substring("src_date", 1, 4).cast("int").alias("year"), F.col("cen_lat").alias("lat"), F.col("cen_lon").alias("lon"), "area"
+    )
+    place = nearest(dated, places, "place_id").join(places.select("place_id", "country"), "place_id").select("lat", "lon", "country")
+    yearly = workspace.materialize(
+        dated.join(place, ["lat", "lon"]).groupBy("country", "glac_id", "year").agg(F.avg("area").alias("area")), "glacier-years"
+    )
+    own = yearly.groupBy("country", "glac_id").agg(
+        F.regr_sxy("area", "year").alias("sxy"), F.regr_sxx("area", "year").alias("sxx")
+    )
+    slopes = own.groupBy("country").agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"))
+    totals = yearly.groupBy("country", "year").agg(F.count(F.lit(1)).alias("n_glaciers"), F.sum("area").alias("total_area"))
+    return totals.join(slopes, "country").select(
+        "country", "year", "n_glaciers", "total_area", F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).alias("slope")
+    )
+
+
 def country_area_totals(glaciers: DataFrame, places: DataFrame) -> DataFrame:
     rows = _attach(located(distinct_glaciers(glaciers)), nearest_place(glaciers, places))
     return rows.groupBy("country").agg(
@@ -139,7 +163,7 @@ def complexes(glaciers: DataFrame, km: float = COMPLEX_KM) -> DataFrame:
 # ------------------------------------------------ SQL statements of the results
 
 
-def _hv(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return (
         f"2 * 6371.0 * asin(sqrt(pow(sin((radians(CAST({lat2} AS DOUBLE)) - radians(CAST({lat1} AS DOUBLE))) / 2), 2)"
         f" + cos(radians(CAST({lat1} AS DOUBLE))) * cos(radians(CAST({lat2} AS DOUBLE)))"
@@ -147,7 +171,7 @@ def _hv(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     )
 
 
-_STATIONS_SQL = """
+STATION_POSITIONS_SQL = """
 SELECT DISTINCT station_id, lat, lon FROM (
   SELECT trim(substr(line, 1, 11)) AS station_id, TRY_CAST(trim(substr(line, 13, 8)) AS DOUBLE) AS lat,
          TRY_CAST(trim(substr(line, 22, 9)) AS DOUBLE) AS lon FROM station_lines)
@@ -156,19 +180,19 @@ WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
 
 _NEAREST_PLACE_SQL = f"""
 SELECT lat, lon, place_id, country, distance_km FROM (
-  SELECT p.lat, p.lon, pl.place_id, pl.country, {_hv('p.lat', 'p.lon', 'pl.lat', 'pl.lon')} AS distance_km,
-         row_number() OVER (PARTITION BY p.lat, p.lon ORDER BY {_hv('p.lat', 'p.lon', 'pl.lat', 'pl.lon')}, pl.place_id) AS rn
+  SELECT p.lat, p.lon, pl.place_id, pl.country, {haversine_sql('p.lat', 'p.lon', 'pl.lat', 'pl.lon')} AS distance_km,
+         row_number() OVER (PARTITION BY p.lat, p.lon ORDER BY {haversine_sql('p.lat', 'p.lon', 'pl.lat', 'pl.lon')}, pl.place_id) AS rn
   FROM (SELECT DISTINCT CenLat AS lat, CenLon AS lon FROM glaciers WHERE CenLat IS NOT NULL AND CenLon IS NOT NULL) p,
        places pl)
 WHERE rn = 1
 """
 
 GLACIER_NEAREST_STATION_SQL = f"""
-WITH s AS ({_STATIONS_SQL})
+WITH s AS ({STATION_POSITIONS_SQL})
 SELECT CenLat, CenLon, station_id, distance_km FROM (
-  SELECT p.CenLat, p.CenLon, s.station_id, {_hv('p.CenLat', 'p.CenLon', 's.lat', 's.lon')} AS distance_km,
+  SELECT p.CenLat, p.CenLon, s.station_id, {haversine_sql('p.CenLat', 'p.CenLon', 's.lat', 's.lon')} AS distance_km,
          row_number() OVER (PARTITION BY p.CenLat, p.CenLon
-                            ORDER BY {_hv('p.CenLat', 'p.CenLon', 's.lat', 's.lon')}, s.station_id) AS rn
+                            ORDER BY {haversine_sql('p.CenLat', 'p.CenLon', 's.lat', 's.lon')}, s.station_id) AS rn
   FROM (SELECT DISTINCT CenLat, CenLon FROM glaciers WHERE CenLat IS NOT NULL AND CenLon IS NOT NULL) p, s)
 WHERE rn = 1
 """
@@ -195,6 +219,19 @@ FROM (SELECT DISTINCT * FROM glaciers) g JOIN n ON n.lat = g.CenLat AND n.lon =
 GROUP BY 1
 """
 
+GLACIER_AREA_TREND_BY_COUNTRY_SQL = f"""
+WITH g AS (SELECT *, CAST(substr(src_date, 1, 4) AS INT) AS year FROM glims WHERE regexp_matches(src_date, '^[0-9]{{4}}')),
+n AS (SELECT lat, lon, country FROM (
+        SELECT p.lat, p.lon, pl.country, row_number() OVER (PARTITION BY p.lat, p.lon
+               ORDER BY {haversine_sql('p.lat', 'p.lon', 'pl.lat', 'pl.lon')}, pl.place_id) AS rn
+        FROM (SELECT DISTINCT cen_lat AS lat, cen_lon AS lon FROM g) p, places pl) WHERE rn = 1),
+y AS (SELECT n.country, g.glac_id, g.year, avg(g.area) AS area FROM g JOIN n ON n.lat = g.cen_lat AND n.lon = g.cen_lon GROUP BY 1, 2, 3),
+d AS (SELECT country, year - avg(year) OVER w AS dy, area - avg(area) OVER w AS da FROM y WINDOW w AS (PARTITION BY country, glac_id)),
+s AS (SELECT country, sum(dy * da) / nullif(sum(dy * dy), 0) AS slope FROM d GROUP BY 1)
+SELECT y.country, y.year, count(*) AS n_glaciers, sum(y.area) AS total_area, any_value(s.slope) AS slope
+FROM y JOIN s ON s.country = y.country GROUP BY 1, 2
+"""
+
 GLACIER_CLIMATE_PANEL_SQL = f"""
 WITH n AS ({_NEAREST_PLACE_SQL}),
 t AS ({temperature.COUNTRY_YEAR_TEMPERATURE_SQL}),
@@ -207,19 +244,19 @@ FROM g JOIN t ON upper(trim(t.country)) = g.country AND TRY_CAST(t.year AS INT)
 """
 
 GLACIER_STATIONS_WITHIN_RADIUS_SQL = f"""
-WITH s AS ({_STATIONS_SQL}),
+WITH s AS ({STATION_POSITIONS_SQL}),
 g AS (SELECT DISTINCT RGIId, CenLat, CenLon FROM glaciers WHERE CenLat IS NOT NULL AND CenLon IS NOT NULL),
-d AS (SELECT g.RGIId, s.station_id, {_hv('g.CenLat', 'g.CenLon', 's.lat', 's.lon')} AS km FROM g, s)
+d AS (SELECT g.RGIId, s.station_id, {haversine_sql('g.CenLat', 'g.CenLon', 's.lat', 's.lon')} AS km FROM g, s)
 SELECT RGIId, count(DISTINCT CASE WHEN km <= 100 THEN station_id END) AS n_stations, min(km) AS nearest_km
 FROM d GROUP BY 1
 """
 
 GLACIER_STATION_TEMPERATURE_SQL = f"""
-WITH s AS ({_STATIONS_SQL}),
+WITH s AS ({STATION_POSITIONS_SQL}),
 g AS (SELECT DISTINCT RGIId, CenLat, CenLon FROM glaciers WHERE CenLat IS NOT NULL AND CenLon IS NOT NULL),
 n AS (SELECT RGIId, station_id FROM (
         SELECT g.RGIId, s.station_id, row_number() OVER (PARTITION BY g.RGIId
-               ORDER BY {_hv('g.CenLat', 'g.CenLon', 's.lat', 's.lon')}, s.station_id) AS rn FROM g, s) WHERE rn = 1),
+               ORDER BY {haversine_sql('g.CenLat', 'g.CenLon', 's.lat', 's.lon')}, s.station_id) AS rn FROM g, s) WHERE rn = 1),
 y AS (SELECT station AS station_id, TRY_CAST(substr(date, 1, 4) AS INT) AS year,
              CAST(sum(value) AS DOUBLE) / (10.0 * count(value)) AS tmax_avg, count(value) AS n
       FROM readings WHERE qflag IS NULL AND observation = 'TMAX' GROUP BY 1, 2)
@@ -264,6 +301,10 @@ def glacier_country_area_totals_query(spark: SparkSession, data_dir: str) -> Dat
     return country_area_totals(tables.glaciers(spark, data_dir), tables.places(spark, data_dir))
 
 
+def glacier_area_trend_by_country_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return area_trend_by_country(tables.glims(spark, data_dir), tables.places(spark, data_dir))
+
+
 def glacier_climate_panel_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate_panel(
         tables.glaciers(spark, data_dir),

@@ -38,12 +38,12 @@ MEASURES = schemas.PANEL_MEASURES
 SUM_COLUMNS = ["tmax_sum", "tmax_n", "tmin_sum", "tmin_n"]
 
 
-def _temperature_emissions(readings: DataFrame, countries: DataFrame, emissions: DataFrame, keep_sums: bool) -> DataFrame:
-    sums = temperature.country_sums(readings, countries, year_text(), "year")
+def _temperature_emissions(sums: DataFrame, emissions: DataFrame, extra: list[str]) -> DataFrame:
+    """Yearly country sums with their means and emissions; the columns ``extra`` of ``sums`` are kept."""
     temps = sums.select(
         "country",
         "year",
-        *SUM_COLUMNS,
+        *extra,
         tenths_mean(F.col("tmax_sum"), F.col("tmax_n")).alias("tmax_avg"),
         tenths_mean(F.col("tmin_sum"), F.col("tmin_n")).alias("tmin_avg"),
     )
@@ -51,7 +51,6 @@ def _temperature_emissions(readings: DataFrame, countries: DataFrame, emissions:
         F.trim("country").alias("ecountry"), F.trim("year").alias("eyear"), *MEASURES
     )
     joined = temps.join(em, (temps["country"] == em["ecountry"]) & (temps["year"] == em["eyear"]))
-    extra = SUM_COLUMNS if keep_sums else []
     return joined.select(
         F.upper("country").alias("country"),
         F.col("year").try_cast("int").alias("year"),
@@ -64,18 +63,41 @@ def _temperature_emissions(readings: DataFrame, countries: DataFrame, emissions:
 
 def temperature_emissions_join(readings: DataFrame, countries: DataFrame, emissions: DataFrame) -> DataFrame:
     """Yearly country temperatures joined to emissions by trimmed name (case-sensitive) and year."""
-    return _temperature_emissions(readings, countries, emissions, keep_sums=False)
+    return _temperature_emissions(temperature.country_sums(readings, countries, year_text(), "year"), emissions, [])
+
+
+def _with_vehicles(te: DataFrame, vehicles: DataFrame, extra: list[str]) -> DataFrame:
+    cars = panel_vehicles(vehicles)
+    joined = te.join(cars, (cars["vcountry"] == te["country"]) & (cars["vyear"] == te["year"]))
+    return joined.select(*schemas.PANEL_COLUMNS, *extra)
 
 
 def country_year_panel(
     readings: DataFrame, countries: DataFrame, emissions: DataFrame, vehicles: DataFrame, keep_sums: bool = False
 ) -> DataFrame:
     """The 25-column panel; with ``keep_sums`` also the tenths sums and counts behind the means."""
-    te = _temperature_emissions(readings, countries, emissions, keep_sums)
-    cars = panel_vehicles(vehicles)
-    joined = te.join(cars, (cars["vcountry"] == te["country"]) & (cars["vyear"] == te["year"]))
+    sums = temperature.country_sums(readings, countries, year_text(), "year")
     extra = SUM_COLUMNS if keep_sums else []
-    return joined.select(*schemas.PANEL_COLUMNS, *extra)
+    return _with_vehicles(_temperature_emissions(sums, emissions, extra), vehicles, extra)
+
+
+def panel_with_precipitation(
+    readings: DataFrame, countries: DataFrame, emissions: DataFrame, vehicles: DataFrame
+) -> DataFrame:
+    """The panel with mean daily precipitation in mm and the share of wet days, from the same scan of the readings.
+
+    A panel row without precipitation readings stays, with NULL in both columns.
+    """
+    wet = F.count(F.when((F.col("observation") == "PRCP") & (F.col("value") > 0), 1)).alias("wet_n")
+    sums = temperature.country_sums(readings, countries, year_text(), "year", ("TMAX", "TMIN", "PRCP"), [wet])
+    measured = sums.where((F.col("tmax_n") > 0) | (F.col("tmin_n") > 0)).withColumns(
+        {
+            "prcp_avg": tenths_mean(F.col("prcp_sum"), F.col("prcp_n")),
+            "wet_share": F.when(F.col("prcp_n") > 0, F.col("wet_n") / F.col("prcp_n")),
+        }
+    )
+    extra = ["prcp_avg", "wet_share"]
+    return _with_vehicles(_temperature_emissions(measured, emissions, extra), vehicles, extra)
 
 
 # DuckDB statement of the temperature-emissions join and the panel.
@@ -96,6 +118,16 @@ SELECT te.*, v.cars_in_use FROM te JOIN v ON v.vcountry = te.country AND v.vyear
 """
 
 
+PANEL_PRECIPITATION_JOIN_SQL = f"""
+WITH p AS ({COUNTRY_YEAR_PANEL_SQL}),
+w AS (SELECT upper(trim(c.country)) AS country, CAST(substr(date, 1, 4) AS INT) AS year, avg(value / 10.0) AS prcp_avg,
+             CAST(count(*) FILTER (WHERE value > 0) AS DOUBLE) / count(*) AS wet_share
+      FROM readings JOIN country_codes c ON c.code = substr(station, 1, 2)
+      WHERE qflag IS NULL AND observation = 'PRCP' GROUP BY 1, 2)
+SELECT p.*, w.prcp_avg, w.wet_share FROM p LEFT JOIN w USING (country, year)
+"""
+
+
 def one_row_per_key(panel: DataFrame) -> DataFrame:
     """The panel with one row per (country, year): the last when sorted by all columns, NULL lowest.
 
@@ -335,6 +367,10 @@ def country_year_panel_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_year_panel(*source_tables(spark, data_dir))
 
 
+def panel_precipitation_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_with_precipitation(*source_tables(spark, data_dir))
+
+
 def temperature_emissions_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
     r, c, e, _ = source_tables(spark, data_dir)
     return temperature_emissions_join(r, c, e)

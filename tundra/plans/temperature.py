@@ -33,25 +33,26 @@ def country_names(countries: DataFrame) -> DataFrame:
     return countries.select("code", F.trim("country").alias("country"))
 
 
-def element_sums(readings: DataFrame, keys: list, elements=TEMPERATURE_ELEMENTS) -> DataFrame:
-    """Sum and count of tenths per key and element, one column pair per element."""
+def element_sums(readings: DataFrame, keys: list, elements=TEMPERATURE_ELEMENTS, more=()) -> DataFrame:
+    """Sum and count of tenths per key and element, one column pair per element, and the aggregates ``more``."""
     aggs = []
     for e in elements:
         v = F.when(F.col("observation") == e, F.col("value"))
         aggs += [F.sum(v).alias(f"{e.lower()}_sum"), F.count(v).alias(f"{e.lower()}_n")]
-    return clean_temperatures(readings, elements).groupBy(*keys).agg(*aggs)
+    return clean_temperatures(readings, elements).groupBy(*keys).agg(*aggs, *more)
 
 
 def country_sums(
-    readings: DataFrame, countries: DataFrame, period, period_name: str, elements=TEMPERATURE_ELEMENTS
+    readings: DataFrame, countries: DataFrame, period, period_name: str, elements=TEMPERATURE_ELEMENTS, more=()
 ) -> DataFrame:
-    """Per (country, period): sums and counts of each element, codes of one name merged."""
+    """Per (country, period): sums and counts of each element and the further counts ``more``, codes of one name merged."""
     by_code = element_sums(
         readings.select(
             country_code().alias("code"), period.alias(period_name), "observation", "value", "qflag"
         ),
         ["code", period_name],
         elements,
+        more,
     )
     sums = [c for c in by_code.columns if c not in ("code", period_name)]
     return (
