@@ -194,23 +194,14 @@ FROM q GROUP BY 1, 2
 
 def temperature_vs_gas_change(panel: DataFrame, gases=GASES) -> DataFrame:
     """Per country, gas and year with a previous-year row: temperature change beside the gas change."""
-    cur = panel.select("country", "year", mean_temperature().alias("t"), *gases)
-    prev = cur.select(
-        "country",
-        (F.col("year") + 1).alias("year"),
-        F.col("t").alias("t_prev"),
-        *[F.col(g).alias(f"{g}__prev") for g in gases],
-    )
-    pairs = cur.join(prev, ["country", "year"])
-    rows = [
-        F.struct(
-            F.lit(g).alias("gas"),
-            (F.col(g).cast("double") - F.col(f"{g}__prev").cast("double")).alias("gas_change"),
-        )
-        for g in gases
-    ]
+    values = F.struct(mean_temperature().alias("t"), *[F.col(g).cast("double").alias(g) for g in gases])
+    # All rows of the year before; several rows can share a country and year.
+    year_before = Window.partitionBy("country").orderBy("year").rangeBetween(-1, -1)
+    current = panel.select("country", "year", values.alias("now")).withColumn("earlier", F.collect_list("now").over(year_before))
+    pairs = current.withColumn("before", F.explode("earlier"))
+    rows = [F.struct(F.lit(g).alias("gas"), (F.col(f"now.{g}") - F.col(f"before.{g}")).alias("gas_change")) for g in gases]
     return pairs.select(
-        "country", "year", (F.col("t") - F.col("t_prev")).alias("temp_change"), F.inline(F.array(*rows))
+        "country", "year", (F.col("now.t") - F.col("before.t")).alias("temp_change"), F.inline(F.array(*rows))
     ).select("country", "gas", "year", "temp_change", "gas_change")
 
 

@@ -8,14 +8,24 @@ caller supplies as a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tundra import schemas, workspace
 from tundra.operators.components import connected_components
 from tundra.operators.spatial import nearest, radius_links, within
 from tundra.plans import temperature
-from tundra.plans.glaciers import SUMMARY_SCHEMA, distinct_glaciers, summary_by, survey_year
+from tundra.plans.glaciers import (
+    ELEVATIONS,
+    MISSING_ELEVATION,
+    MISSING_SHAPE,
+    SHAPES,
+    SUMMARY_MEASURES,
+    SUMMARY_SCHEMA,
+    distinct_glaciers,
+    summary_by,
+    survey_year,
+)
 from tundra.sinks import files
 from tundra.sources import fixed_width, tables
 from tundra.sources.csv_folder import read_csv_folder
@@ -58,10 +68,40 @@ def reverse_geocode(glaciers: DataFrame, places: DataFrame) -> DataFrame:
     return _attach(g, nearest_place(glaciers, places), "left").select("RGIId", "place_id", "country", "distance_km")
 
 
+def report_keys() -> list[Column]:
+    """What the glacier report is grouped by: the country of the nearest place and the survey year."""
+    return [F.col("country").alias("Country"), survey_year(F.col("BgnDate")).alias("Year")]
+
+
 def country_year_report(glaciers: DataFrame, places: DataFrame) -> DataFrame:
     """Means of area, elevations and slope per country of the nearest place and survey year (every row counts)."""
-    rows = _attach(located(glaciers), nearest_place(glaciers, places))
-    return summary_by(rows, [F.col("country").alias("Country"), survey_year(F.col("BgnDate")).alias("Year")])
+    return summary_by(_attach(located(glaciers), nearest_place(glaciers, places)), report_keys())
+
+
+def report_audit(published: DataFrame, placed: DataFrame) -> DataFrame:
+    """The means of a published report beside those without repeated rows and missing-value codes.
+
+    ``placed`` holds the report's glacier rows with their country. One row per
+    country, year and measure also says how many glaciers stand behind it and
+    how many of them have the measure's code instead of a value.
+    """
+    codes = {m: MISSING_ELEVATION if m in ELEVATIONS else MISSING_SHAPE if m in SHAPES else None for m in SUMMARY_MEASURES}
+    checks = []
+    for measure, code in codes.items():
+        missing = F.lit(False) if code is None else F.col(measure) == code
+        checks += [
+            F.avg(F.when(~missing, F.col(measure).cast("double"))).alias(f"{measure}_mean"),
+            F.count(F.when(missing, 1)).alias(f"{measure}_missing"),
+        ]
+    cleaned = distinct_glaciers(placed).groupBy(*report_keys()).agg(F.count(F.lit(1)).alias("n_glaciers"), *checks)
+    measures = [
+        F.struct(
+            F.lit(m).alias("measure"), F.col(m).alias("published"), F.col(f"{m}_mean").alias("cleaned"), "n_glaciers",
+            F.col(f"{m}_missing").alias("n_missing"),
+        )
+        for m in SUMMARY_MEASURES
+    ]
+    return published.join(cleaned, ["Country", "Year"]).select("Country", "Year", F.inline(F.array(*measures)))
 
 
 def area_trend_by_country(surveys: DataFrame, places: DataFrame) -> DataFrame:
@@ -211,6 +251,19 @@ FROM glaciers g JOIN n ON n.lat = g.CenLat AND n.lon = g.CenLon
 GROUP BY 1, 2
 """
 
+GLACIER_REPORT_AUDIT_SQL = f"""
+WITH n AS ({_NEAREST_PLACE_SQL}), r AS ({GLACIER_COUNTRY_YEAR_REPORT_SQL}),
+p AS (SELECT * FROM r UNPIVOT (published FOR measure IN (Area, Zmin, Zmax, Zmed, Slope))),
+v AS (SELECT * FROM (SELECT n.country AS Country, substr(g.BgnDate, 1, 4) AS Year, CAST(Area AS DOUBLE) AS Area, CAST(Zmin AS DOUBLE) AS Zmin,
+             CAST(Zmax AS DOUBLE) AS Zmax, CAST(Zmed AS DOUBLE) AS Zmed, CAST(Slope AS DOUBLE) AS Slope
+      FROM (SELECT DISTINCT * FROM glaciers) g JOIN n ON n.lat = g.CenLat AND n.lon = g.CenLon)
+      UNPIVOT INCLUDE NULLS (x FOR measure IN (Area, Zmin, Zmax, Zmed, Slope))),
+c AS (SELECT *, measure <> 'Area' AND x = CASE measure WHEN 'Slope' THEN -9 ELSE -999 END AS missing FROM v)
+SELECT Country, Year, measure, any_value(published) AS published, avg(CASE WHEN NOT missing THEN x END) AS cleaned,
+       count(*) AS n_glaciers, count(*) FILTER (WHERE missing) AS n_missing
+FROM p JOIN c USING (Country, Year, measure) GROUP BY 1, 2, 3
+"""
+
 GLACIER_COUNTRY_AREA_TOTALS_SQL = f"""
 WITH n AS ({_NEAREST_PLACE_SQL})
 SELECT n.country, count(*) AS n_glaciers, sum(CAST(g.Area AS DOUBLE)) AS total_area,
@@ -275,10 +328,15 @@ def glacier_reverse_geocode_query(spark: SparkSession, data_dir: str) -> DataFra
     return reverse_geocode(tables.glaciers(spark, data_dir), tables.places(spark, data_dir))
 
 
+def publish_report(report: DataFrame, target: str) -> DataFrame:
+    """Write a country-year report as one tab-separated UTF-8 file with header, sorted by Country then Year, and read it back."""
+    files.write_sorted_report(report, target, ["Country", "Year"])
+    return files.read_delimited(report.sparkSession, target, SUMMARY_SCHEMA.format(key="Country"), sep="\t")
+
+
 def run_country_year_report(spark: SparkSession, inventory: DataFrame, places: DataFrame, target: str) -> DataFrame:
-    """Write the report as one tab-separated UTF-8 file with header, sorted by Country then Year, and read it back."""
-    files.write_sorted_report(country_year_report(inventory, places), target, ["Country", "Year"])
-    return files.read_delimited(spark, target, SUMMARY_SCHEMA.format(key="Country"), sep="\t")
+    """Build the report from an inventory and publish it at ``target``."""
+    return publish_report(country_year_report(inventory, places), target)
 
 
 def run_country_year_report_from_csv(spark: SparkSession, inventory_folder: str, places_path: str, target: str) -> DataFrame:
@@ -297,6 +355,13 @@ def glacier_country_year_report_query(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def glacier_report_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report as a file, then set what the file says beside cleaned values."""
+    glaciers, places = tables.glaciers(spark, data_dir), tables.places(spark, data_dir)
+    placed = _attach(located(glaciers), nearest_place(glaciers, places))
+    return report_audit(publish_report(summary_by(placed, report_keys()), workspace.fresh_dir(spark, "glacier-report")), placed)
+
+
 def glacier_country_area_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_area_totals(tables.glaciers(spark, data_dir), tables.places(spark, data_dir))
 

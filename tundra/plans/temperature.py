@@ -241,14 +241,9 @@ def country_temperature_anomaly(
     t = country_year_temperature(readings, countries).select(
         "country", "year", ((F.col("tmax_avg") + F.col("tmin_avg")) / 2).alias("t")
     )
-    baseline = (
-        t.where(F.col("year").try_cast("int").between(first_year, last_year))
-        .groupBy("country")
-        .agg(F.avg("t").alias("baseline"))
-    )
-    return t.join(baseline, "country", "left").select(
-        "country", "year", "t", "baseline", (F.col("t") - F.col("baseline")).alias("anomaly")
-    )
+    in_base = F.when(F.col("year").try_cast("int").between(first_year, last_year), F.col("t"))
+    based = t.withColumn("baseline", F.avg(in_base).over(Window.partitionBy("country")))
+    return based.withColumn("anomaly", F.col("t") - F.col("baseline"))
 
 
 COUNTRY_TEMPERATURE_ANOMALY_SQL = f"""
