@@ -16,7 +16,10 @@ sets themselves.
 
 Equal sets are one node throughout, and components are what counts. So members
 of a key are first compared with one of them only, and the remaining pairs are
-limited to those that are still in different components.
+limited to those that are still in different components. Versions of one text that
+all differ a little too much are many such pairs; most are ruled out by a finer
+bound, the parities of many small groups: every group with an odd count in one set
+and an even one in the other holds a shingle that only one of them has.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ from tundra import workspace
 from tundra.operators.components import connected_components
 
 GROUPS = 64
+# Groups whose counts are kept as parities only, packed into 64-bit integers.
+PARITIES = 1024
 
 
 @lru_cache(100_000)
@@ -102,10 +107,16 @@ def index_keys(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of ``PARITIES`` groups is odd, as packed bits."""
+    group = ((found >> np.uint64(40)) % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(group, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
 def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(doc_id, text_key, n, same, counts, keys) per row of ``docs`` (doc_id, text).
+    """(doc_id, text_key, n, same, counts, odd, keys) per row of ``docs`` (doc_id, text).
 
-    These are the digests of the text and of its set, the set's size, group counts and index keys.
+    These are the digests of the text and of its set, the set's size, group counts, parities and index keys.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,6 +133,7 @@ def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
                         "n": [len(s) for s in sets],
                         "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                         "counts": [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets],
+                        "odd": [parities(s) for s in sets],
                         "keys": [index_keys(s, classes).view(np.int64) if len(s) else [] for s in sets],
                     },
                     index=part.index,
@@ -130,7 +142,7 @@ def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     # A null among the ids would turn them into floats, which round large ones.
     ids = [F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named")]
     described = docs.select(*ids, "text", text_key().alias("text_key")).mapInPandas(
-        run, "doc_id long, named boolean, text_key binary, n long, same binary, counts array<int>, keys array<long>"
+        run, "doc_id long, named boolean, text_key binary, n long, same binary, counts array<int>, odd array<long>, keys array<long>"
     )
     return described.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
 
@@ -188,10 +200,17 @@ def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFra
     rows = workspace.materialize(known.join(heads, "same").select(columns).union(wordless.select(columns)), "jaccard-rows")
     firsts = known.join(heads.select(F.col("head").alias("row")), "row")
     entries = firsts.select("row", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = workspace.materialize(entries.join(shared.select("key", "first"), "key"), "jaccard-members")
+    holders = entries.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count(F.lit(1)).alias("size"))
+    shared = workspace.materialize(holders.where("size > 1"), "jaccard-shared")
+    # Most shared keys have two holders, which are known by now; only the few others are looked up.
+    members = workspace.materialize(entries.join(shared.where("size > 2").select("key", "first"), "key"), "jaccard-members")
+    star = shared.select(F.col("first").alias("src"), F.col("last").alias("dst")).union(
+        members.where("row != first").select(F.col("first").alias("src"), F.col("row").alias("dst"))
+    )
+    star = workspace.materialize(star.distinct(), "jaccard-star")
+    nodes = star.select(F.col("src").alias("id")).union(star.select("dst")).distinct()
 
-    points = firsts.select("row", "n", "counts").join(members.select("row").distinct(), "row")
+    points = firsts.select("row", "n", "counts", "odd").join(nodes.withColumnRenamed("id", "row"), "row")
     points = workspace.materialize(points, "jaccard-points")
     overlap = F.expr("aggregate(zip_with(a_counts, b_counts, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
 
@@ -207,24 +226,25 @@ def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFra
         """(row, text) of the heads ``wanted`` (row)."""
         return rows.where("row = head").select("row", "text_key").join(wanted, "row").join(distinct_texts, "text_key")
 
-    star = members.where("row != first").select(F.col("first").alias("src"), F.col("row").alias("dst"))
     links = workspace.materialize(verified(possible(star), texts, width, threshold), "jaccard-links")
-    nodes = members.select(F.col("row").alias("id")).distinct()
     parts = workspace.materialize(connected_components(nodes, links), "jaccard-parts")
 
     placed = members.join(parts.withColumnRenamed("id", "row"), "row").select("key", "row", "component")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_members = workspace.materialize(placed.join(split, "key").join(points, "row"), "jaccard-open")
+    open_members = placed.join(split, "key").join(points.select("row", "n", "odd"), "row")
+    open_members = workspace.materialize(open_members, "jaccard-open")
     a, b = (open_members.select(*[F.col(c).alias(f"{side}_{c}") for c in open_members.columns]) for side in "ab")
-    # The sizes alone rule out many pairs, at less cost than the points.
+    differ = sum((F.bit_count(F.col("a_odd")[i].bitwiseXOR(F.col("b_odd")[i])) for i in range(PARITIES // 64)), F.lit(0))
+    # What two sets have in common is half of what their sizes leave after all that differs.
     across = a.join(
         b,
         (F.col("a_key") == F.col("b_key"))
         & (F.col("a_component") < F.col("b_component"))
         & reaches(F.least("a_n", "b_n"), F.col("a_n"), F.col("b_n"), threshold)
-        & reaches(overlap, F.col("a_n"), F.col("b_n"), threshold),
+        & reaches(F.floor((F.col("a_n") + F.col("b_n") - differ) / 2), F.col("a_n"), F.col("b_n"), threshold),
     )
-    more = verified(across.select(F.col("a_row").alias("src"), F.col("b_row").alias("dst")), texts, width, threshold)
+    more = possible(across.select(F.col("a_row").alias("src"), F.col("b_row").alias("dst")))
+    more = verified(more, texts, width, threshold)
     return rows, links.union(more)
 
 
