@@ -2,8 +2,8 @@
 
 A text is split into pieces by the vocabulary's pattern. The tokens of a piece
 are found without running its merges: an Aho-Corasick automaton over the whole
-vocabulary (bytes seen as Latin-1 characters) gives the longest token at every
-position, and a search takes the longest one that is compatible with the token
+vocabulary (bytes seen as Latin-1 characters) gives the longest token at each
+position that the search reaches. The search takes the longest one that is compatible with the token
 before it, falling back to shorter ones and, when none is left, one token
 back. Two adjacent tokens are compatible if merging their joined bytes would
 give the same two tokens; a sequence whose neighbours are all compatible is
@@ -38,17 +38,23 @@ NEVER = 1 << 60
 class Codec:
     """Encoder and decoder of one vocabulary, given as the text of a rank file (base-64 token, rank)."""
 
-    def __init__(self, rank_file: str, units: int = 300_000, pairs: int = 250_000):
+    def __init__(self, rank_file: str, units: int = 500_000, pairs: int = 250_000):
         self.ranks = {base64.b64decode(t).decode("latin-1"): int(r) for t, r in map(str.split, rank_file.splitlines())}
         self.tokens = {r: t for t, r in self.ranks.items()}
-        self.bytes = {r: t.encode("latin-1") for t, r in self.ranks.items()}
+        # All tokens' bytes in a row, and where each begins and how long it is.
+        self.sizes = np.zeros(max(self.tokens) + 1, np.int64)
+        self.sizes[list(self.tokens)] = [len(t) for t in self.tokens.values()]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer("".join(self.tokens[r] for r in sorted(self.tokens)).encode("latin-1"), np.uint8)
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token, (len(token), rank))
         self.automaton.make_automaton()
         self.split = regex.compile(PATTERN).findall
         self.halves = lru_cache(None)(self._halves)
-        self.compatible = lru_cache(pairs)(self._compatible)
+        self.growth = lru_cache(None)(self._growth)
+        self.pairs: dict[int, bool] = {}
+        self.most_pairs = pairs
         self.shorter = lru_cache(None)(self._shorter)
         self.unit = lru_cache(units)(self._unit)
 
@@ -62,7 +68,10 @@ class Codec:
         return b"".join([self.unit(first), *map(self.unit, [" " + x for x in rest])])
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        tokens = np.frombuffer(ids, "<u4")
+        sizes = self.sizes[tokens]
+        before = np.cumsum(sizes) - sizes
+        return self.joined[np.repeat(self.starts[tokens] - before, sizes) + np.arange(sizes.sum())].tobytes()
 
     def _unit(self, text: str) -> bytes:
         """Ids of a unit; one of several pieces takes them from its pieces, each of which is a unit by itself."""
@@ -78,24 +87,38 @@ class Codec:
 
     def _search(self, raw: str) -> list[int]:
         """The compatible token sequence that covers ``raw``; a position found to lead nowhere is not entered again."""
-        longest = [(0, 0)] * len(raw)
-        for end, found in self.automaton.iter(raw):
-            longest[end + 1 - found[0]] = found  # ends only grow, so the longest one is written last
-        compatible, shorter = self.compatible, self.shorter
-        dead: set[int] = set()
+        pairs, remember, shorter = self.pairs, self._remember, self.shorter
         path: list[int] = []
         at, last = 0, -1
-        size, token = longest[0]
+        # The longest token at every step, as far as each is compatible with the one before it.
+        for _, (size, token) in self.automaton.iter_long(raw):
+            if last >= 0:
+                fits = pairs.get(last << 32 | token)
+                if not (remember(last, token) if fits is None else fits):
+                    break
+            path.append(token)
+            last = token
+            at += size
+        else:
+            return path
+        dead: set[int] = set()
+        size, token = shorter(token)
         while True:
-            if size and (at + size in dead or last >= 0 and not compatible(last, token)):
-                size, token = shorter(token)
-            elif size:
+            if size:
+                fits = at + size not in dead
+                if fits and last >= 0:
+                    fits = pairs.get(last << 32 | token)
+                    if fits is None:
+                        fits = remember(last, token)
+                if not fits:
+                    size, token = shorter(token)
+                    continue
                 path.append(token)
                 last = token
                 at += size
                 if at == len(raw):
                     return path
-                size, token = longest[at]
+                size, token = self._longest(raw, at)
             else:
                 dead.add(at)
                 token = path.pop()
@@ -103,6 +126,24 @@ class Codec:
                 at -= len(self.tokens[token])
                 size, token = shorter(token)
 
+    def _longest(self, raw: str, at: int) -> tuple[int, int]:
+        """(size, rank) of the longest token at a position: the automaton says how far any token's beginning reaches."""
+        ranks = self.ranks
+        rest = raw[at : at + 64]
+        size = self.automaton.longest_prefix(rest)
+        if size == 64:
+            rest = raw[at:]
+            size = self.automaton.longest_prefix(rest)
+        while (rank := ranks.get(rest[:size])) is None:
+            size -= 1
+        return size, rank
+
+    def _remember(self, left: int, right: int) -> bool:
+        if len(self.pairs) >= self.most_pairs:
+            self.pairs.clear()
+        fits = self.pairs[left << 32 | right] = self._compatible(left, right)
+        return fits
+
     def _shorter(self, token: int) -> tuple[int, int]:
         """(size, rank) of the longest token that begins ``token``; size 0 if there is none."""
         text = self.tokens[token]
@@ -132,7 +173,7 @@ class Codec:
         Both tokens grow at the border as their own merges come up in rank
         order; the border falls if a merge across it comes up first.
         """
-        a, b = self._growth(left, 1), self._growth(right, 0)
+        a, b = self.growth(left, 1), self.growth(right, 0)
         i = j = 0
         while True:
             next_a = a[i + 1] if i + 1 < len(a) else NEVER

@@ -220,11 +220,11 @@ def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFra
         joined = pairs.distinct().join(side("src", "a"), "src").join(side("dst", "b"), "dst")
         return joined.where(reaches(overlap, F.col("a_n"), F.col("b_n"), threshold)).select("src", "dst")
 
-    distinct_texts = docs.select(text_key().alias("text_key"), "text").dropDuplicates(["text_key"])
-
     def texts(wanted: DataFrame) -> DataFrame:
-        """(row, text) of the heads ``wanted`` (row)."""
-        return rows.where("row = head").select("row", "text_key").join(wanted, "row").join(distinct_texts, "text_key")
+        """(row, text) of the heads ``wanted`` (row). Other texts are left out before any is shuffled."""
+        keys = workspace.materialize(rows.where("row = head").select("row", "text_key").join(wanted, "row"), "jaccard-wanted")
+        found = docs.select(text_key().alias("text_key"), "text").join(keys.select("text_key"), "text_key", "left_semi")
+        return keys.join(found.dropDuplicates(["text_key"]), "text_key").select("row", "text")
 
     links = workspace.materialize(verified(possible(star), texts, width, threshold), "jaccard-links")
     parts = workspace.materialize(connected_components(nodes, links), "jaccard-parts")
