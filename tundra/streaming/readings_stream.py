@@ -1,8 +1,9 @@
 """Structured Streaming jobs over arriving readings.
 
-All three jobs read landing files with a file source (``maxFilesPerTrigger``
-keeps arrival order per micro-batch), keep their progress in a checkpoint
-folder, and can be stopped and restarted at any point:
+All three jobs read landing files with a file source. A trigger takes all files
+that have landed, so an arrival interval may consist of any number of files as
+long as it lands before the next trigger. The jobs keep their progress in a checkpoint
+folder and can be stopped and restarted at any point:
 
 * ``ingest``: drops exact repeats within a batch and against the stored rows of
   the same arrival times, and appends the rest, however late, to a Parquet
@@ -34,8 +35,10 @@ from tundra.streaming import replay
 COLUMNS = schemas.READINGS_COLUMNS
 
 
-def read_landing(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schemas.READINGS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_landing(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed readings as a stream; ``files_per_batch`` limits a micro-batch, for jobs that need no whole intervals."""
+    stream = spark.readStream.schema(schemas.READINGS)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
 
 
 def _run(writer, available_now: bool = True):
@@ -289,21 +292,19 @@ WHERE rn = 1
 
 # ------------------------------------------------------- (spark, data_dir) entry points
 
-# Arrival batches a stored table is replayed in, and how many land before the restart.
+# Arrival intervals a stored table is replayed in; the job restarts between them.
 REPLAY_BATCHES = 2
-BEFORE_RESTART = 1
 
 
 def _replay_with_restart(spark: SparkSession, data_dir: str, name: str, run) -> str:
-    """Replay readings in arrival order, run the job, stop, land the rest, restart it from its checkpoint."""
+    """Replay readings in arrival order: land an interval, run the job until it stops, land the next, restart it."""
     base = workspace.fresh_dir(spark, name)
     readings = tables.readings(spark, data_dir)
     bounds = replay.arrival_bounds(readings, REPLAY_BATCHES)
     landing = f"{base}/landing"
-    replay.land_batches(readings, landing, bounds, 0, BEFORE_RESTART)
-    run(replay.landing_glob(landing), base)
-    replay.land_batches(readings, landing, bounds, BEFORE_RESTART, len(bounds) - 1)
-    run(replay.landing_glob(landing), base)
+    for i in range(len(bounds) - 1):
+        replay.land_batches(readings, landing, bounds, i, i + 1)
+        run(replay.landing_glob(landing), base)
     return base
 
 

@@ -36,17 +36,19 @@ def landing_batch(landing: str, index: int) -> str:
 
 
 def land_batches(
-    readings: DataFrame, landing: str, bounds: list[dt.datetime], first: int, last: int, files_per_batch: int = 1
+    readings: DataFrame, landing: str, bounds: list[dt.datetime], first: int, last: int, files_per_batch: int | None = None
 ) -> None:
-    """Write arrival intervals ``first`` .. ``last - 1`` as landing batches of ``files_per_batch`` files each.
+    """Write arrival intervals ``first`` .. ``last - 1`` as landing batches.
 
-    A stream reading with ``maxFilesPerTrigger = files_per_batch`` then takes
-    one landing batch per micro-batch.
+    Each has as many files as tasks write it, or ``files_per_batch`` if given.
+    Run the stream after each interval, so that one trigger takes all its files.
     """
     received = F.col("received_at")
     for i in range(first, last):
         part = readings.where((received >= F.lit(bounds[i])) & (received < F.lit(bounds[i + 1])))
-        part.repartition(files_per_batch).write.mode("errorifexists").parquet(landing_batch(landing, i))
+        if files_per_batch:
+            part = part.repartition(files_per_batch)
+        part.write.mode("errorifexists").parquet(landing_batch(landing, i))
 
 
 def landing_glob(landing: str) -> str:
