@@ -242,3 +242,28 @@ def test_radius_links_give_the_components_of_all_pairs(spark):
     got = connected_components(df.select("id"), radius_links(df, km)).collect()
     edges = [(a[0], b[0]) for i, a in enumerate(pts) for b in pts[i + 1 :] if a[0] != b[0] and hv(a[1], a[2], b[1], b[2]) <= km]
     assert {r.id: r.component for r in got} == union_find(nodes, edges)
+
+
+def test_dense_regions_do_not_add_candidates(spark):
+    from tundra.operators import spatial
+
+    def largest_cube(n):
+        rng = random.Random(5)
+        rows = [(f"T{i:05d}", 47 + rng.gauss(0, 0.02), 11 + rng.gauss(0, 0.02)) for i in range(n)] + [("far", -40.0, 170.0)]
+        targets = spark.createDataFrame(rows, "tid string, tlat double, tlon double")
+        _, members = spatial.target_cubes(spatial._with_vector(targets, "tlat", "tlon", "t"))
+        assert members.count() == members.select("tid").distinct().count() == n + 1
+        return members.groupBy("cube").count().agg(F.max("count")).first()[0]
+
+    assert largest_cube(500) <= spatial.CUBE_TARGETS
+    assert largest_cube(5000) <= spatial.CUBE_TARGETS
+
+
+def test_nearest_in_and_around_a_dense_cluster(spark):
+    rng = random.Random(9)
+    near = lambda spread: (47 + rng.gauss(0, spread), 11 + rng.gauss(0, spread))
+    tgts = [(f"T{i:04d}", *near(0.02)) for i in range(1500)] + [("far", -40.0, 170.0)]
+    pts = [near(0.02) for _ in range(40)] + [near(2.0) for _ in range(40)] + [(-47.0, -169.0), (90.0, 0.0)]
+    pts_df = spark.createDataFrame(pts + [(float("nan"), 1.0)], "lat double, lon double")
+    got = nearest(pts_df, spark.createDataFrame(tgts, "tid string, lat double, lon double"), "tid").collect()
+    assert {(r.lat, r.lon): r.tid for r in got} == {p: min((hv(*p, a, b), t) for t, a, b in tgts)[1] for p in pts}

@@ -1,17 +1,16 @@
 """Nearest-neighbour and radius joins on the sphere, as equi-joins on grid cells.
 
-Points are mapped to unit vectors and bucketed in cubes of side ``h``. Every
-target is replicated into the 27 cubes around its own, and a point joins the
-targets of its own cube: an equi-join that Spark plans as a shuffle or
-broadcast hash join, never a cross product. Any target within chord ``h`` of
-a point is always among its candidates.
-
-Nearest neighbour: a point whose best candidate lies within chord ``h`` is
-resolved exactly (every closer target is also a candidate). The others go to
-the next level with ``h`` four times larger; at ``h >= 2`` the neighbourhood
-covers the sphere, so every point ends resolved. The first ``h`` is chosen from
-the target count so a cube holds a few targets on average. Each level is
-materialised once, so a level never recomputes the levels before it.
+Points are mapped to unit vectors and bucketed in cubes, so neighbours are found
+without special cases at the poles or the date line, and never by a cross product.
+
+Nearest neighbour: the targets form a tree of cubes. A cube that holds many
+targets is split in 64, and again where they are dense, so no lowest cube holds
+more than a few. Each point walks down the tree: it keeps the cubes whose
+targets may be closer than one it already knows, and looks into those only. So
+a point meets about as many targets in a dense region as in a sparse one.
+
+Radius joins: every target is replicated into the 27 cubes around its own, whose
+side is the radius, and a point joins the targets of its own cube.
 
 Distances are haversine great-circle distances (radius 6371 km); ties go to
 the lowest target id. Targets at the same position collapse to their lowest id
@@ -21,10 +20,8 @@ first, which also bounds the work at heavily repeated positions.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tundra import workspace
@@ -33,9 +30,16 @@ from tundra.functions.geo import chord, chord_for_km, haversine_km, unit_vector
 # Offsets of the 27 cubes around (and including) a cube.
 NEIGHBOUR_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
-# Relative margin that keeps floating-point rounding from accepting a match at the edge of a level.
+# Relative margin that keeps floating-point rounding from losing a match at the edge of a cube.
 EDGE_MARGIN = 1e-9
 
+# Levels of the tree of cubes below its top, whose cubes have side 1/2. Each level's side is a quarter of the last;
+# the lowest is about 12 m.
+DEPTH = 9
+
+# A cube with more targets than this is split, unless it is of the lowest level.
+CUBE_TARGETS = 64
+
 
 def _with_vector(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
     x, y, z = unit_vector(F.col(lat), F.col(lon))
@@ -59,76 +63,103 @@ def _replicate(targets: DataFrame, h: float) -> DataFrame:
     )
 
 
-def first_cell_size(n_targets: int) -> float:
-    """Cube side giving about four targets per cube on average (a cube meets ~1.5 h^2 of the sphere).
+def _cube(level: Column) -> Column:
+    """Number of the cube of ``level`` that holds a target: the level and 20 bits for each coordinate."""
+    number = level.cast("long")
+    for axis in "xyz":
+        place = F.least(F.floor((F.col(f"t{axis}") + 1) * 2.0 ** (2 * DEPTH + 1)), F.lit(2 ** (2 * DEPTH + 2) - 1))
+        number = F.shiftleft(number, 20).bitwiseOR(F.call_function("shiftright", place.cast("long"), (DEPTH - level) * 2))
+    return number
+
+
+POINT = ["lat", "lon", "px", "py", "pz"]
+
+
+def _near() -> Column:
+    """No target of the row's cube is closer to its point than this."""
+    outside = [F.greatest(F.col(f"low.{a}") - F.col(f"p{a}"), F.col(f"p{a}") - F.col(f"high.{a}"), F.lit(0.0)) for a in "xyz"]
+    return F.sqrt(outside[0] * outside[0] + outside[1] * outside[1] + outside[2] * outside[2])
 
-    With that density a point finds a target within chord ``h`` with
-    probability about 1 - e^-8 on uniform data, so most points resolve at
-    the first level.
+
+def _far() -> Column:
+    """One target of the row's cube is as close to its point as this."""
+    return chord(F.col("px"), F.col("py"), F.col("pz"), F.col("one.x"), F.col("one.y"), F.col("one.z"))
+
+
+def _promising(seen: DataFrame) -> DataFrame:
+    """Those rows of ``seen`` (a point, cube, near, far) whose cube may hold the point's nearest target."""
+    by_point = seen.groupBy(*POINT).agg(F.min("far").alias("known"), F.collect_list(F.struct("cube", "near", "far")).alias("cubes"))
+    each = by_point.select(*POINT, "known", F.inline("cubes"))
+    return each.where(F.col("near") <= F.col("known") * (1 + EDGE_MARGIN) + EDGE_MARGIN).drop("known")
+
+
+def target_cubes(targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tree of cubes over ``targets`` (tid, tlat, tlon, tx, ty, tz), and its targets by lowest cube.
+
+    The tree has a row per cube (level, cube, parent, n, low, high, one): the number of its targets,
+    the box around them, and one of them. Cubes below an unsplit one are left out.
     """
-    if n_targets <= 0:
-        return 2.0
-    estimate = 2.0 * math.sqrt(4 * math.pi / (1.5 * n_targets))
-    # Snapped to a power of two: repeated searches then share generated code.
-    return min(2.0, 2.0 ** round(math.log2(estimate)))
+    leveled = targets.select("*", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("level"))
+    level = F.col("level")
+    places = leveled.select("*", _cube(level).alias("cube"), F.when(level > 0, _cube(level - 1)).alias("parent"))
+    box = lambda edge: F.struct(*[edge(f"t{a}").alias(a) for a in "xyz"])
+    every = places.groupBy("level", "cube", "parent").agg(
+        F.count(F.lit(1)).alias("n"),
+        box(F.min).alias("low"),
+        box(F.max).alias("high"),
+        F.min(F.struct(*[F.col(f"t{a}").alias(a) for a in "xyz"])).alias("one"),
+    )
+    split = (F.col("n") > CUBE_TARGETS) & (F.col("level") < DEPTH)
+    every = workspace.materialize(every.withColumn("split", split), "target-cubes")
+    parents = every.where("split").select(F.col("cube").alias("parent"))
+    tree = every.where("level = 0").unionByName(every.where("level > 0").join(parents, "parent", "left_semi"))
+    lowest = tree.where("not split").select("cube")
+    return tree, places.join(lowest, "cube", "left_semi").select("cube", "tid", "tlat", "tlon")
 
 
 def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id") -> DataFrame:
     """For each distinct (lat, lon) of ``points``: the nearest target's id and distance.
 
     ``points`` has columns ``lat`` and ``lon``; ``targets`` has ``lat``,
-    ``lon`` and the id column named by ``target_id``. Rows with NULL
+    ``lon`` and the id column named by ``target_id``. Rows with NULL or NaN
     coordinates are ignored. Returns (lat, lon, target_id, distance_km).
-
-    Levels are persisted while the search runs (a lost block is recomputed
-    from its lineage); the final result is written to the shared folder, and
-    the cached levels are released before returning.
     """
-    spark = points.sparkSession
-    workspace.shared_dir(spark)
-    pts = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
+    placed = lambda lat, lon: F.col(lat).isNotNull() & F.col(lon).isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
     tgt = (
         targets.select(F.col(target_id).alias("tid"), F.col("lat").alias("tlat"), F.col("lon").alias("tlon"))
-        .where(F.col("tlat").isNotNull() & F.col("tlon").isNotNull())
+        .where(placed("tlat", "tlon"))
         .groupBy("tlat", "tlon")
         .agg(F.min("tid").alias("tid"))
     )
-    tgt = _with_vector(tgt, "tlat", "tlon", "t").persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [tgt]
-    n_targets = tgt.count()
-    pending = _with_vector(pts, "lat", "lon", "p")
-    done = []
-    h = first_cell_size(n_targets)
-    while n_targets > 0:
-        last = h >= 2.0
-        cand = pending.select("*", *_cell("p", h)).join(_replicate(tgt, h), ["cx", "cy", "cz"])
-        best = cand.groupBy("lat", "lon").agg(
-            F.min(
-                F.struct(
-                    haversine_km(F.col("lat"), F.col("lon"), F.col("tlat"), F.col("tlon")).alias("d"),
-                    F.col("tid").alias("tid"),
-                    chord(F.col("px"), F.col("py"), F.col("pz"), F.col("tx"), F.col("ty"), F.col("tz")).alias("c"),
-                )
-            ).alias("b")
+    tree, members = target_cubes(_with_vector(tgt, "tlat", "tlon", "t"))
+    members = workspace.materialize(members, "cube-targets")
+    inside = tree.where("parent is not null").select("parent", F.col("cube").alias("inner"), "low", "high", "one")
+    # The top level has 64 cubes at most, and there is one row per level.
+    top = tree.where("parent is null").select("cube", "low", "high", "one").collect()
+    splits = tree.where("split").agg(F.max("level")).first()[0]
+
+    # Distinct by the vectors too, so that they are computed once, before the grouping.
+    walk = _with_vector(points.select("lat", "lon").where(placed("lat", "lon")), "lat", "lon", "p").distinct()
+    if not top:
+        return walk.limit(0).select("lat", "lon", F.lit(None).cast(tgt.schema["tid"].dataType).alias(target_id), F.lit(0.0).alias("distance_km"))
+    corner = lambda c: F.struct(*[F.lit(c[a]).alias(a) for a in "xyz"])
+    highest = F.array(*[F.struct(F.lit(r["cube"]).alias("cube"), *[corner(r[k]).alias(k) for k in ("low", "high", "one")]) for r in top])
+    walk = _promising(walk.select(*POINT, F.inline(highest)).select(*POINT, "cube", _near().alias("near"), _far().alias("far")))
+    for _ in range(0 if splits is None else splits + 1):
+        deeper = walk.join(inside, F.col("cube") == F.col("parent"), "left")
+        split = F.col("inner").isNotNull()
+        walk = _promising(
+            deeper.select(
+                *POINT,
+                F.coalesce("inner", "cube").alias("cube"),
+                F.when(split, _near()).otherwise(F.col("near")).alias("near"),
+                F.when(split, _far()).otherwise(F.col("far")).alias("far"),
+            )
         )
-        resolved = F.col("b.tid").isNotNull() if last else F.coalesce(F.col("b.c") <= F.lit(h * (1 - EDGE_MARGIN)), F.lit(False))
-        level = pending.join(best, ["lat", "lon"], "left").select(
-            "lat", "lon", "px", "py", "pz", F.col("b.tid").alias("tid"), F.col("b.d").alias("d"), resolved.alias("ok")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(level)
-        unresolved = level.agg(F.count(F.when(~F.col("ok"), 1)).alias("u")).first()["u"]
-        done.append(level.where(F.col("ok")).select("lat", "lon", F.col("tid").alias(target_id), F.col("d").alias("distance_km")))
-        if last or unresolved == 0:
-            break
-        pending = level.where(~F.col("ok")).select("lat", "lon", "px", "py", "pz")
-        h = min(2.0, h * 4)
-    if done:
-        out = workspace.materialize(reduce(lambda a, b: a.unionByName(b), done), "nearest")
-    else:
-        out = spark.createDataFrame([], f"lat double, lon double, {target_id} string, distance_km double")
-    for df in cached:
-        df.unpersist()
-    return out
+    met = walk.select("lat", "lon", "cube").join(members, "cube")
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("tlat"), F.col("tlon"))
+    best = met.groupBy("lat", "lon").agg(F.min(F.struct(distance.alias("d"), "tid")).alias("b"))
+    return workspace.materialize(best.select("lat", "lon", F.col("b.tid").alias(target_id), F.col("b.d").alias("distance_km")), "nearest")
 
 
 def within(points: DataFrame, targets: DataFrame, km: float, point_id: str, target_id: str) -> DataFrame:
