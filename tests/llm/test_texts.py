@@ -190,3 +190,22 @@ def test_layouts_become_the_same_turns(spark):
     rows = spark.createDataFrame(list(enumerate(records)), "conv_id long, j string").select("conv_id", F.parse_json("j").alias("record"))
     found = sorted(tuple(r) for r in chat.to_turns(rows).collect())
     assert found == [(i, t, *turn) for i in range(5) for t, turn in enumerate([("user", "q"), ("assistant", "a")])]
+
+
+def test_unknown_fields_change_nothing_and_unknown_layouts_are_returned(spark):
+    # Made-up records.
+    records = [
+        '{"id": 7, "prompt": "q", "response": "a", "meta": {"score": [1, {"x": null}]}}',
+        '{"messages": [{"role": "user", "content": "q", "at": 1}, {"role": "assistant", "content": "a"}], "id": "x"}',
+        '{"instruction": "q", "input": "", "output": "a", "text": "q a"}',
+        '{"prompt": "q"}',
+        '{"other": 1}',
+        '{"messages": null}',
+        '"just text"',
+        None,
+    ]
+    rows = spark.createDataFrame(list(enumerate(records)), "conv_id long, j string").select("conv_id", F.parse_json("j").alias("record"))
+    found = sorted(tuple(r) for r in chat.to_turns(rows).collect())
+    assert found == [(i, t, *turn) for i in range(3) for t, turn in enumerate([("user", "q"), ("assistant", "a")])]
+    unknown = {r["conv_id"]: r["field_paths"] for r in chat.unknown_records(rows).collect()}
+    assert unknown == {3: "prompt", 4: "", 6: ""}

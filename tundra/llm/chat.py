@@ -1,7 +1,8 @@
 """Chat formatting: records of any known layout become turns, and turns become one marked-up text.
 
 A record's layout is recognised by a fingerprint, the hash of its nested field
-paths, and each fingerprint selects a declarative mapping to turns. Turns are
+paths, and each fingerprint selects a declarative mapping to turns. Fields that
+no layout knows, such as ids or scores, do not count. Turns are
 then written between control strings that texts cannot contain: inside a text
 every ``<|`` is written ``<||``, so the result can be read back exactly.
 Everything runs as built-in functions.
@@ -16,8 +17,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 TURNS = "array<struct<turn: bigint, role: string, text: string>>"
 
-#: Field paths of a layout, as ``schema_of_variant`` prints them without types, and the SQL expression that
-#: turns such a ``record`` into (turn, role, text) structs. ``{f}`` reads a field as text.
+#: Field paths of a layout in alphabetical order, those inside a list in angle brackets, and the SQL expression
+#: that turns such a ``record`` into (turn, role, text) structs. ``{f}`` reads a field as text.
 LAYOUTS = {
     "role,text,turn": "array(struct(variant_get(record, '$.turn', 'bigint') as turn, {role} as role, {text} as text))",
     "prompt,response": "array(struct(0L, 'user', {prompt}), struct(1L, 'assistant', {response}))",
@@ -25,6 +26,10 @@ LAYOUTS = {
     "input,instruction,output": (
         "array(struct(0L, 'user', concat_ws('\\n\\n', {instruction}, nullif({input}, ''))), struct(1L, 'assistant', {output}))"
     ),
+    # The last field repeats the others as one prompt.
+    "input,instruction,output,text": (
+        "array(struct(0L, 'user', concat_ws('\\n\\n', {instruction}, nullif({input}, ''))), struct(1L, 'assistant', {output}))"
+    ),
     "messages<content,role>": (
         "transform(variant_get(record, '$.messages', 'array<struct<role: string, content: string>>'),"
         " (m, i) -> struct(cast(i as bigint), m.role, m.content))"
@@ -37,28 +42,47 @@ LAYOUTS = {
 
 
 def field_paths(record: Column) -> Column:
-    """The nested field names of a variant in alphabetical order, without types, so a null field changes nothing."""
-    schema = F.schema_of_variant(record)
-    bare = F.regexp_replace(schema, r": (?:VOID|STRING|BIGINT|DOUBLE|BOOLEAN|DECIMAL\(\d+,\d+\))", "")
-    nested = F.regexp_replace(bare, r": ARRAY<(?:OBJECT<([^<>]*)>|VOID)>", "<$1>")
-    return F.regexp_replace(F.regexp_replace(nested, r"^OBJECT<(.*)>$", "$1"), ", ", ",")
+    """The paths of those fields of a variant that some layout knows, in the form of the LAYOUTS. Null fields count."""
+    lists = dict(layout.rstrip(">").split("<") for layout in LAYOUTS if "<" in layout)
+    plain = {name for layout in LAYOUTS if "<" not in layout for name in layout.split(",")}
+    has = lambda value, name: F.try_variant_get(value, f"$.{name}", "variant").isNotNull()
+    found = []
+    for name in sorted(plain | set(lists)):
+        path = F.lit(name)
+        if name in lists:
+            items = F.try_variant_get(record, f"$.{name}", "array<variant>")
+            within = lambda field: F.exists(items, lambda item: has(item, field))
+            inner = [F.when(within(field), F.lit(field)) for field in lists[name].split(",")]
+            path = F.concat(path, F.lit("<"), F.concat_ws(",", *inner), F.lit(">"))
+        found.append(F.when(has(record, name), path))
+    return F.concat_ws(",", *found)
+
+
+def known_layout(record: Column) -> Column:
+    """Whether ``to_turns`` can read a record: it is null, has an empty message list, or is in one of the LAYOUTS."""
+    paths = field_paths(record)
+    return record.isNull() | paths.endswith("<>") | F.xxhash64(paths).isin([F.xxhash64(F.lit(layout)) for layout in LAYOUTS])
+
+
+def unknown_records(records: DataFrame) -> DataFrame:
+    """The rows of ``records`` that ``to_turns`` leaves out, with their known ``field_paths``, for a table of rejects."""
+    return records.where(~known_layout(F.col("record"))).withColumn("field_paths", field_paths(F.col("record")))
 
 
 def to_turns(records: DataFrame) -> DataFrame:
     """(conv_id, turn, role, text) from (conv_id, record), ``record`` being a variant in one of the LAYOUTS.
 
-    A record of an unknown layout is an error that names its field paths. A
-    null record and an empty message list have no turns.
+    Unknown fields beside those of a layout change nothing. Records of no known
+    layout give no turns here; ``unknown_records`` returns them. A null record
+    and a null or empty message list have no turns.
     """
-    paths = field_paths(F.col("record"))
-    chosen = F.when(F.col("record").isNull() | paths.endswith("<>"), F.lit(None).cast(TURNS))
-    fingerprint = F.xxhash64(paths)
+    fingerprint = F.xxhash64(field_paths(F.col("record")))
+    chosen = F.when(F.col("record").isNull(), F.lit(None).cast(TURNS))
     for layout, mapping in LAYOUTS.items():
         names = layout.replace("<", ",").replace(">", "").split(",")
         turns = mapping.format(**{n: f"variant_get(record, '$.{n}', 'string')" for n in names})
-        chosen = chosen.when(fingerprint == F.xxhash64(F.lit(layout)), F.expr(turns).cast(TURNS))
-    unknown = F.raise_error(F.concat(F.lit("unknown record layout: "), paths)).cast(TURNS)
-    return records.select("conv_id", F.inline(chosen.otherwise(unknown)))
+        chosen = chosen.when(F.col("fingerprint") == F.xxhash64(F.lit(layout)), F.expr(turns).cast(TURNS))
+    return records.select("conv_id", "record", fingerprint.alias("fingerprint")).select("conv_id", F.inline(chosen))
 
 
 def escaped(text: Column) -> Column:
