@@ -12,6 +12,9 @@ a point meets about as many targets in a dense region as in a sparse one.
 Radius joins: every target is replicated into the 27 cubes around its own, whose
 side is the radius, and a point joins the targets of its own cube.
 
+Means around points: the surroundings are compared among rows of one occasion only, such as
+a day, as arrays sorted along the axis of the sphere. So no pair of ids that never meet is made.
+
 Distances are haversine great-circle distances (radius 6371 km); ties go to
 the lowest target id. Targets at the same position collapse to their lowest id
 first, which also bounds the work at heavily repeated positions.
@@ -21,6 +24,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +77,10 @@ def _cube(level: Column) -> Column:
     return number
 
 
+# Rows of one task's group of occasions, and points whose surroundings are compared in one go.
+OCCASION_ROWS = 50_000
+STRIP = 256
+
 POINT = ["lat", "lon", "px", "py", "pz"]
 
 
@@ -190,6 +199,58 @@ def within(points: DataFrame, targets: DataFrame, km: float, point_id: str, targ
     )
 
 
+def pairs_within(points: np.ndarray, ids: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of different ``ids`` with some points at most ``reach`` apart, both ways; points ascend by their last coordinate."""
+    height = points[:, -1]
+    first, second = [], []
+    for at in range(0, len(points), STRIP):
+        strip = points[at : at + STRIP]
+        low = np.searchsorted(height, strip[0, -1] - reach, side="left")
+        high = np.searchsorted(height, strip[-1, -1] + reach, side="right")
+        apart = sum((strip[:, None, axis] - points[None, low:high, axis]) ** 2 for axis in range(points.shape[1]))
+        i, j = np.nonzero(apart <= reach**2)
+        first.append(ids[at + i])
+        second.append(ids[low + j])
+    a, b = np.concatenate(first), np.concatenate(second)
+    a, b = a[a != b], b[a != b]
+    if len(np.unique(ids)) < len(ids):
+        a, b = np.unique(np.stack([a, b]), axis=1)
+    return a, b
+
+
+def means_within(values: DataFrame, positions: DataFrame, km: float, id_col: str, value: str, on: list[str]) -> DataFrame:
+    """``values`` (``on``, id, value) plus ``n_near`` and ``mean_near``, over the other ids within ``km`` that have a value for the same ``on``.
+
+    ``positions`` has the id, ``lat`` and ``lon``; an id with several positions is near whatever is near
+    one of them, and counts once. There is one value per ``on`` and id. Rows with nothing near are left out.
+    """
+    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
+    points = positions.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(id_col, x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    placed = workspace.materialize(values.select(*on, id_col, value).join(points, id_col), "placed-values")
+    reach = chord_for_km(km)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(_occasion=rows.groupby(on, dropna=False).ngroup()).sort_values(["_occasion", "_z"], ignore_index=True)
+        ids = rows.groupby(["_occasion", id_col]).ngroup().to_numpy()
+        amounts = np.zeros(len(rows))
+        amounts[ids] = rows[value]
+        count, total = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        points = rows[["_x", "_y", "_z"]].to_numpy()
+        starts = np.flatnonzero(np.diff(rows["_occasion"], prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            a, b = pairs_within(points[start:end], ids[start:end], reach)
+            np.add.at(count, a, 1)
+            np.add.at(total, a, amounts[b])
+        one = np.unique(ids, return_index=True)[1]
+        one = one[count[ids[one]] > 0]
+        near = count[ids[one]]
+        return rows.iloc[one][[*on, id_col, value]].assign(n_near=near, mean_near=total[ids[one]] / near)
+
+    group = F.pmod(F.xxhash64(*on), F.lit(placed.count() // OCCASION_ROWS + 1))
+    kind = ", ".join(f"`{c}` {placed.schema[c].dataType.simpleString()}" for c in [*on, id_col, value])
+    return placed.groupBy(group.alias("_group")).applyInPandas(lambda rows: compare(rows), f"{kind}, n_near long, mean_near double")
+
+
 def radius_links(points: DataFrame, km: float, id_col: str = "id") -> DataFrame:
     """Edges (src, dst) whose connected components equal those of "some position of one id lies within
     ``km`` of some position of the other", without emitting every linked pair.

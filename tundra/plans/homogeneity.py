@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tundra.functions.units import tenths_mean
-from tundra.operators.spatial import within
+from tundra.operators.spatial import means_within
 from tundra.plans.geo import STATION_POSITIONS_SQL, haversine_sql
 from tundra.plans.temperature import STATION_ANNUAL_TEMPERATURE_SQL, clean_temperatures, station_annual_temperature
 from tundra.sources import fixed_width, tables
@@ -80,39 +80,33 @@ WHERE t >= statistic - 1e-9 QUALIFY row_number() OVER (PARTITION BY station, obs
 """
 
 
-def station_neighbours(lines: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
-    """(station, neighbours): per catalogue station the different stations with a listed position within ``km`` of one of its own."""
-    positions = fixed_width.station_positions(lines)
-    pairs = within(positions, positions.withColumnRenamed("station_id", "neighbour"), km, "station_id", "neighbour")
-    return (
-        pairs.where(F.col("station_id") != F.col("neighbour"))
-        .groupBy(F.col("station_id").alias("station"))
-        .agg(F.collect_set("neighbour").alias("neighbours"))
-    )
+def daily_values(readings: DataFrame) -> DataFrame:
+    """(station, date, observation, value): the mean of each station's usable temperatures of a day, in degrees."""
+    days = clean_temperatures(readings).groupBy("station", "date", "observation")
+    return days.agg(tenths_mean(F.sum("value"), F.count("value")).alias("value"))
+
+
+def station_neighbours(daily: DataFrame, lines: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
+    """``daily`` (station, date, observation, value) plus ``n_neighbours`` and ``neighbour_mean``, of the stations nearby that day.
+
+    Stations are neighbours if some of their listed positions are within ``km``. Values without any are left out.
+    """
+    positions = fixed_width.station_positions(lines).withColumnRenamed("station_id", "station")
+    near = means_within(daily, positions, km, "station", "value", ["date", "observation"])
+    return near.withColumnsRenamed({"n_near": "n_neighbours", "mean_near": "neighbour_mean"})
 
 
-def neighbour_check(readings: DataFrame, neighbours: DataFrame, degrees: float = SUSPECT_DEGREES) -> DataFrame:
+def neighbour_check(readings: DataFrame, lines: DataFrame, degrees: float = SUSPECT_DEGREES) -> DataFrame:
     """Each station's daily value beside the mean of its neighbours' values for the same date and element.
 
-    Readings are reduced to one value per station, date and element first. Every
-    value is then sent to the station itself and to its neighbours, so one
-    grouping by receiver brings together all that is compared.
+    Readings are reduced to one value per station, date and element first. Only
+    stations that report on the same day are compared, so silent ones cost nothing.
     """
-    daily = (
-        clean_temperatures(readings)
-        .groupBy("station", "date", "observation")
-        .agg(tenths_mean(F.sum("value"), F.count("value")).alias("v"))
-    )
-    nothing = F.lit(None).cast("double")
-    own = F.array(F.struct(F.col("station").alias("receiver"), F.col("v").alias("own"), nothing.alias("other")))
-    sent = F.transform("neighbours", lambda n: F.struct(n.alias("receiver"), nothing.alias("own"), F.col("v").alias("other")))
-    received = daily.join(neighbours, "station").select("date", "observation", F.inline(F.concat(own, sent)))
-    compared = received.groupBy(F.col("receiver").alias("station"), "date", "observation").agg(
-        F.max("own").alias("value"), F.count("other").alias("n_neighbours"), F.avg("other").alias("neighbour_mean")
-    )
-    return compared.where(F.col("value").isNotNull() & (F.col("n_neighbours") > 0)).withColumn(
-        "suspect", F.abs(F.col("value") - F.col("neighbour_mean")) > degrees + SAME
-    )
+    days = clean_temperatures(readings).groupBy("station", "date", "observation")
+    daily = days.agg(tenths_mean(F.sum("value"), F.count("value")).alias("value")).where("value is not null")
+    suspect = F.abs(F.col("value") - F.col("neighbour_mean")) > degrees + SAME
+    columns = ["station", "date", "observation", "value", "n_neighbours", "neighbour_mean"]
+    return station_neighbours(daily, lines).select(*columns, suspect.alias("suspect"))
 
 
 NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
@@ -137,4 +131,4 @@ def station_shift_detection_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def neighbour_temperature_check_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbour_check(tables.readings(spark, data_dir), station_neighbours(tables.station_lines(spark, data_dir)))
+    return neighbour_check(tables.readings(spark, data_dir), tables.station_lines(spark, data_dir))
