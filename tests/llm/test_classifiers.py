@@ -1,6 +1,7 @@
 """The learned scores: held-out accuracy, and defined results on odd rows and without labels."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tundra.llm import language, quality, rules, toxicity
@@ -87,3 +88,12 @@ def test_repeated_words_are_found_beside_windows_with_a_similar_hash(spark):
     # Made-up words: the hashes of "w83414 b c" and "w203035 b c" agree in their upper 36 bits.
     docs = spark.createDataFrame([(1, "w83414 b c x w203035 b c y w83414 b c")], "doc_id long, text string")
     assert rules.text_counts(docs).first()["n_repeat_words"] == 6
+
+
+def test_language_labels_few_texts_at_once(spark, monkeypatch):
+    model = language.train([(["the", "cat", "sat"], "en"), (["der", "hund", "lief"], "de")] * 20)
+    sizes, label = [], language.LanguageField.label
+    monkeypatch.setattr(language.LanguageField, "label", lambda self, texts: sizes.append(len(texts)) or label(self, texts))
+    texts = pd.Series(["the cat", "der hund", None] * 500)
+    found = language.labelled_texts(texts, model)
+    assert max(sizes) <= language.TEXTS and list(found["lang_pred"]) == ["en", "de", "und"] * 500

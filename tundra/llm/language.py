@@ -28,6 +28,9 @@ WORD = re.compile(r"[^\W\d_]+")
 CHAIN = 128
 BUCKETS = 1 << 17
 CACHED_WORDS = 200_000
+# Texts and chains that are labelled in one go; these bound the memory of a task.
+TEXTS = 500
+CHAINS = 512
 
 
 def ngram_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +125,8 @@ class LanguageField:
             self.known[:] = [table]
             chains = [(i, r[a : a + CHAIN]) for i, r in enumerate(rows) for a in range(0, len(r), CHAIN)]
             chains.sort(key=lambda c: -len(c[1]))
-            for at in range(0, len(chains), 2048):
-                part = chains[at : at + 2048]
+            for at in range(0, len(chains), CHAINS):
+                part = chains[at : at + CHAINS]
                 lengths = np.array([len(c) for _, c in part])
                 grid = np.zeros((len(part), lengths[0]), np.int64)
                 mask = np.arange(lengths[0]) < lengths[:, None]
@@ -199,6 +202,16 @@ def fit(docs: DataFrame, max_docs: int = 4_000, window: int = 40) -> LanguageFie
     return train([(r["w"], r["lang"]) for r in rows.orderBy("lang", "w").collect()])
 
 
+def labelled_texts(texts: pd.Series, model: LanguageField) -> pd.DataFrame:
+    """(lang_pred, score) of each text; see ``predict``."""
+    if not model.languages or not len(texts):
+        return pd.DataFrame({"lang_pred": ["und"] * len(texts), "score": [0.0] * len(texts)})
+    parts = [model.label([t or "" for t in texts.iloc[at : at + TEXTS]]) for at in range(0, len(texts), TEXTS)]
+    sums, counts = (np.concatenate(x) for x in zip(*parts))
+    names = np.where(counts > 0, np.array(model.languages, object)[sums.argmax(1)], "und")
+    return pd.DataFrame({"lang_pred": names, "score": np.minimum(sums.max(1) / np.maximum(counts, 1), 1.0)})
+
+
 def predict(docs: DataFrame, model: LanguageField, text: str = "text") -> DataFrame:
     """``docs`` plus ``lang_pred`` and ``score``, the mean probability of that language over the text's words.
 
@@ -209,11 +222,7 @@ def predict(docs: DataFrame, model: LanguageField, text: str = "text") -> DataFr
 
     @F.pandas_udf(kind)
     def run(texts: pd.Series) -> pd.DataFrame:
-        if not model.languages or not len(texts):
-            return pd.DataFrame({"lang_pred": ["und"] * len(texts), "score": [0.0] * len(texts)})
-        sums, counts = model.label([t or "" for t in texts])
-        names = np.where(counts > 0, np.array(model.languages, object)[sums.argmax(1)], "und")
-        return pd.DataFrame({"lang_pred": names, "score": np.minimum(sums.max(1) / np.maximum(counts, 1), 1.0)})
+        return labelled_texts(texts, model)
 
     return docs.withColumn("_language", run(text)).select(*docs.columns, "_language.*")
 
