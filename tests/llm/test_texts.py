@@ -135,6 +135,23 @@ def test_every_text_of_a_repeated_id_is_compared(spark):
     assert found == {(5, 5), (6, 5), (7, 5), (8, 5), (9, 9)}
 
 
+def test_texts_are_picked_by_digest_before_they_are_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(4000)] + [(4001, None)], "doc_id long, text string")
+    wanted = docs.where("doc_id % 100 = 0").select(jaccard.text_key().alias("text_key"))
+    listed = {r["doc_id"] for r in jaccard.marked(docs, wanted).where("_listed").collect()}
+    assert set(range(0, 4000, 100)) <= listed and len(listed) < 800
+
+
+def test_large_keys_are_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 7)
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    texts = {i: " ".join(w if rng.random() > 0.02 else f"x{rng.randrange(999)}" for w in base) for i in range(90)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r[0]: (r[1], r[2]) for r in jaccard.similar_groups(docs, 3, 0.9).collect()}
+    assert found == components_by_brute_force(texts, 3, 90)
+
+
 def test_top_partners_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(400)} | {i: [0.5] * 8 for i in range(400, 700)}

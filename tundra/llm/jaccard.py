@@ -7,7 +7,7 @@ they are cut into more than D groups by hash, some group holds the same
 shingles in both. The content of each group is a key, and only texts that share
 a key are compared. (A common passage alone does not make groups equal.) D
 depends on the sizes, so sets are indexed by size class, each in its own class
-and the next.
+and, if a set of the next can be similar to it, in that one too.
 
 As a bound: the numbers of shingles in a fixed set of groups make a point, and
 the sum of the smaller coordinates of two points is the largest overlap that the
@@ -19,7 +19,11 @@ of a key are first compared with one of them only, and the remaining pairs are
 limited to those that are still in different components. Versions of one text that
 all differ a little too much are many such pairs; most are ruled out by a finer
 bound, the parities of many small groups: every group with an odd count in one set
-and an even one in the other holds a shingle that only one of them has.
+and an even one in the other holds a shingle that only one of them has. Parities are
+compared as products of matrices, block by block, so large keys are shared by many tasks.
+
+Texts are never shuffled as a whole. Those that are needed again are picked by a
+filter on their digests that every task holds.
 """
 
 from __future__ import annotations
@@ -40,6 +44,11 @@ from tundra.operators.components import connected_components
 GROUPS = 64
 # Groups whose counts are kept as parities only, packed into 64-bit integers.
 PARITIES = 1024
+# Members of one key that are compared in one go, and rows of members in one task's group.
+BLOCK = 2_000
+SHARD = 20_000
+# Most bits of the filter that picks texts by their digests.
+FILTER_BITS = 1 << 27
 
 
 @lru_cache(100_000)
@@ -75,6 +84,10 @@ class SizeClasses:
     def of(self, size: int) -> int:
         return int(np.searchsorted(self.starts, size, side="right")) - 1
 
+    def joined_by(self, size: int) -> range:
+        """The classes of the larger set in all pairs that a set of this size can be linked in."""
+        return range(self.of(size), self.of(math.floor(size / self.threshold + 1e-9)) + 1)
+
     def differences(self, k: int) -> int:
         """The most shingles that two linked sets of class ``k`` or below can differ in."""
         largest = self.starts[k + 1] - 1
@@ -89,8 +102,7 @@ def index_keys(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
     hashes as keys, of which linked sets share one.
     """
     keys = []
-    own = classes.of(len(found))
-    for k in (own, own + 1):
+    for k in classes.joined_by(len(found)):
         most = classes.differences(k)
         if most == 0:
             continue
@@ -110,13 +122,14 @@ def index_keys(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
 def parities(found: np.ndarray) -> np.ndarray:
     """Whether the number of shingles in each of ``PARITIES`` groups is odd, as packed bits."""
     group = ((found >> np.uint64(40)) % np.uint64(PARITIES)).astype(np.int64)
-    return np.packbits((np.bincount(group, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+    return np.packbits((np.bincount(group, minlength=PARITIES) & 1).astype(np.uint8))
 
 
 def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(doc_id, text_key, n, same, counts, odd, keys) per row of ``docs`` (doc_id, text).
+    """(doc_id, text_key, n, head, counts, odd, keys) per row of ``docs`` (doc_id, text).
 
     These are the digests of the text and of its set, the set's size, group counts, parities and index keys.
+    The set's digest is not negative.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,9 +144,9 @@ def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
                         "named": part["named"],
                         "text_key": part["text_key"],
                         "n": [len(s) for s in sets],
-                        "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                        "head": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets],
                         "counts": [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets],
-                        "odd": [parities(s) for s in sets],
+                        "odd": [parities(s).tobytes() for s in sets],
                         "keys": [index_keys(s, classes).view(np.int64) if len(s) else [] for s in sets],
                     },
                     index=part.index,
@@ -142,7 +155,7 @@ def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     # A null among the ids would turn them into floats, which round large ones.
     ids = [F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named")]
     described = docs.select(*ids, "text", text_key().alias("text_key")).mapInPandas(
-        run, "doc_id long, named boolean, text_key binary, n long, same binary, counts array<int>, odd array<long>, keys array<long>"
+        run, "doc_id long, named boolean, text_key binary, n long, head long, counts array<int>, odd binary, keys array<long>"
     )
     return described.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
 
@@ -152,8 +165,27 @@ def text_key() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def reaches(overlap: Column, a: Column, b: Column, threshold: float) -> Column:
-    """Whether an overlap gives sets of sizes ``a`` and ``b`` the threshold similarity, in whole numbers."""
+def marked(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` plus ``_listed``, false only for texts whose digest is not among ``keys`` (text_key).
+
+    The digests make a filter of about 16 bits each that is sent to all tasks; a few other texts pass it too.
+    """
+    bits = min(1 << (16 * keys.count() + 64).bit_length(), FILTER_BITS)
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(bits))
+    word, bit = (lambda x: F.floor(x / 64)), (lambda x: (x % 64).cast("int"))
+    places = keys.select(place("text_key").alias("place"))
+    ones = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("place"))))
+    words = places.groupBy(word(F.col("place")).alias("_word")).agg(ones.alias("_ones"))
+    placed = docs.withColumn("_place", place(text_key())).withColumn("_word", word(F.col("_place")))
+    listed = F.coalesce(F.getbit("_ones", bit(F.col("_place"))) == 1, F.lit(False))
+    return placed.join(F.broadcast(words), "_word", "left").select(*docs.columns, listed.alias("_listed"))
+
+
+def reaches(overlap, a, b, threshold: float):
+    """Whether an overlap gives sets of sizes ``a`` and ``b`` the threshold similarity, in whole numbers.
+
+    Takes columns or arrays.
+    """
     percent = round(threshold * 100)
     return overlap * 100 >= (a + b - overlap) * percent
 
@@ -185,66 +217,102 @@ def verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], width: i
     return both.where(linked("src_set", "dst_set")).select("src", "dst")
 
 
+def near_in_shard(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Pairs (src, dst) of different components whose parities allow the threshold, within each key's pair of blocks."""
+    members = members.sort_values(["key", "low", "high"], ignore_index=True)
+    group = members[["key", "low", "high"]].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(1)])
+    row, component, n, block = (members[c].to_numpy() for c in ("row", "component", "n", "block"))
+    packed = np.frombuffer(b"".join(members["odd"]), np.uint8).reshape(len(members), -1)
+    src, dst = [], []
+    for start, end in zip(starts, [*starts[1:], len(members)]):
+        at = np.arange(start, end)
+        a, b = (at[block[start:end] == members[side][start]] for side in ("low", "high"))
+        x, y = (np.unpackbits(packed[side], axis=1).astype(np.float32) for side in (a, b))
+        differ = (x.sum(1)[:, None] + y.sum(1) - 2 * (x @ y.T)).astype(np.int64)
+        size_a, size_b = n[a][:, None], n[b][None, :]
+        # What two sets have in common is half of what their sizes leave after all that differs.
+        overlap = np.minimum((size_a + size_b - differ) // 2, np.minimum(size_a, size_b))
+        i, j = np.nonzero(reaches(overlap, size_a, size_b, threshold) & (component[a][:, None] != component[b]))
+        src.append(np.minimum(row[a[i]], row[b[j]]))
+        dst.append(np.maximum(row[a[i]], row[b[j]]))
+    return pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst)}).drop_duplicates()
+
+
+def near_across(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (src, dst) of ``members`` (key, row, component, n, odd, size) that share a key, not a component, and may be linked.
+
+    ``size`` is the number of members of the key. Large keys are cut into blocks, and each pair of blocks is compared by itself.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK)
+    cut = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    dealt = cut.select("key", "row", "component", "n", "odd", "block", other).select(
+        "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    ).drop("other")
+    copies = members.agg(F.sum(blocks)).first()[0] or 0
+    shard = F.pmod(F.xxhash64("key", "low", "high"), F.lit(copies // SHARD + 1))
+    return dealt.groupBy(shard.alias("shard")).applyInPandas(lambda shard: near_in_shard(shard, threshold), "src long, dst long")
+
+
 def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Rows (row, doc_id, text_key, n, head) of ``docs`` (doc_id, text) and links (src, dst) between their heads.
 
-    Rows are numbered, so ids may repeat or be null. The head is one row of all
-    that have the same set; a row without words is its own. The links lead from
-    each head to all that are similar to it, directly or over others.
+    Rows are numbered, so ids may repeat or be null. The head is the digest of
+    the row's set, so all that have the same set share it; a row without words has
+    one of its own. The links lead from each head to all that are similar to it,
+    directly or over others.
     """
     described = workspace.materialize(describe(docs, width, threshold).withColumn("row", F.monotonically_increasing_id()), "jaccard-index")
-    known = described.where("n > 0")
-    heads = workspace.materialize(known.groupBy("same").agg(F.min("row").alias("head")), "jaccard-heads")
-    columns = ["row", "doc_id", "text_key", "n", "head"]
-    wordless = described.where("n = 0").withColumn("head", F.col("row"))
-    rows = workspace.materialize(known.join(heads, "same").select(columns).union(wordless.select(columns)), "jaccard-rows")
-    firsts = known.join(heads.select(F.col("head").alias("row")), "row")
-    entries = firsts.select("row", F.explode("keys").alias("key"))
-    holders = entries.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count(F.lit(1)).alias("size"))
-    shared = workspace.materialize(holders.where("size > 1"), "jaccard-shared")
-    # Most shared keys have two holders, which are known by now; only the few others are looked up.
-    members = workspace.materialize(entries.join(shared.where("size > 2").select("key", "first"), "key"), "jaccard-members")
-    star = shared.select(F.col("first").alias("src"), F.col("last").alias("dst")).union(
-        members.where("row != first").select(F.col("first").alias("src"), F.col("row").alias("dst"))
-    )
+    own = F.when(F.col("n") > 0, F.col("head")).otherwise(-1 - F.col("row"))
+    rows = described.select("row", "doc_id", "text_key", "n", own.alias("head"))
+    known = described.where("n > 0").drop("row").withColumnRenamed("head", "row")
+    # The holders of a key are counted and looked up where the key's entries are, so these are shuffled once.
+    entries = known.select("row", F.explode("keys").alias("key")).repartition("key")
+    shared = entries.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+    members = entries.join(shared.select("key", "first").hint("shuffle_hash"), "key").distinct()
+    members = workspace.materialize(members, "jaccard-members")
+    star = members.where("row != first").select(F.col("first").alias("src"), F.col("row").alias("dst"))
     star = workspace.materialize(star.distinct(), "jaccard-star")
     nodes = star.select(F.col("src").alias("id")).union(star.select("dst")).distinct()
 
-    points = firsts.select("row", "n", "counts", "odd").join(nodes.withColumnRenamed("id", "row"), "row")
-    points = workspace.materialize(points, "jaccard-points")
+    points = known.select("row", "n", "counts", "odd").join(nodes.withColumnRenamed("id", "row"), "row")
+    points = workspace.materialize(points.dropDuplicates(["row"]), "jaccard-points")
     overlap = F.expr("aggregate(zip_with(a_counts, b_counts, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
 
+    @F.pandas_udf("long")
+    def differ(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(odd), np.uint64).reshape(len(odd), -1) for odd in (a, b))
+        return pd.Series(np.bitwise_count(x ^ y).sum(1, dtype=np.int64))
+
     def possible(pairs: DataFrame) -> DataFrame:
         """Distinct ``pairs`` whose points allow the threshold."""
-        side = lambda key, name: points.select(F.col("row").alias(key), F.col("n").alias(f"{name}_n"), F.col("counts").alias(f"{name}_counts"))
+        side = lambda key, name: points.select(F.col("row").alias(key), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "counts", "odd")])
         joined = pairs.distinct().join(side("src", "a"), "src").join(side("dst", "b"), "dst")
-        return joined.where(reaches(overlap, F.col("a_n"), F.col("b_n"), threshold)).select("src", "dst")
+        a, b = F.col("a_n"), F.col("b_n")
+        near = joined.where(reaches(overlap, a, b, threshold))
+        return near.where(reaches(F.floor((a + b - differ("a_odd", "b_odd")) / 2), a, b, threshold)).select("src", "dst")
 
     def texts(wanted: DataFrame) -> DataFrame:
-        """(row, text) of the heads ``wanted`` (row). Other texts are left out before any is shuffled."""
-        keys = workspace.materialize(rows.where("row = head").select("row", "text_key").join(wanted, "row"), "jaccard-wanted")
-        found = docs.select(text_key().alias("text_key"), "text").join(keys.select("text_key"), "text_key", "left_semi")
+        """(row, text) of the heads ``wanted`` (row), by one text of each. Other texts are left out before any is shuffled."""
+        keys = rows.select(F.col("head").alias("row"), "text_key").join(wanted, "row").groupBy("row").agg(F.min("text_key").alias("text_key"))
+        keys = workspace.materialize(keys, "jaccard-wanted")
+        found = marked(docs.select("text"), keys).where("_listed").select(text_key().alias("text_key"), "text")
+        found = found.join(keys.select("text_key"), "text_key", "left_semi")
         return keys.join(found.dropDuplicates(["text_key"]), "text_key").select("row", "text")
 
     links = workspace.materialize(verified(possible(star), texts, width, threshold), "jaccard-links")
     parts = workspace.materialize(connected_components(nodes, links), "jaccard-parts")
 
-    placed = members.join(parts.withColumnRenamed("id", "row"), "row").select("key", "row", "component")
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_members = placed.join(split, "key").join(points.select("row", "n", "odd"), "row")
-    open_members = workspace.materialize(open_members, "jaccard-open")
-    a, b = (open_members.select(*[F.col(c).alias(f"{side}_{c}") for c in open_members.columns]) for side in "ab")
-    differ = sum((F.bit_count(F.col("a_odd")[i].bitwiseXOR(F.col("b_odd")[i])) for i in range(PARITIES // 64)), F.lit(0))
-    # What two sets have in common is half of what their sizes leave after all that differs.
-    across = a.join(
-        b,
-        (F.col("a_key") == F.col("b_key"))
-        & (F.col("a_component") < F.col("b_component"))
-        & reaches(F.least("a_n", "b_n"), F.col("a_n"), F.col("b_n"), threshold)
-        & reaches(F.floor((F.col("a_n") + F.col("b_n") - differ) / 2), F.col("a_n"), F.col("b_n"), threshold),
+    # Each key's first member has met the others by now, and keys with the same members need to be seen once.
+    placed = members.where("row != first").join(parts.withColumnRenamed("id", "row"), "row").select("key", "row", "component")
+    split = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("row")).alias("list")
     )
-    more = possible(across.select(F.col("a_row").alias("src"), F.col("b_row").alias("dst")))
-    more = verified(more, texts, width, threshold)
+    split = split.where("low < high").groupBy("size", "list").agg(F.min("key").alias("key"))
+    open_members = placed.join(split.select("key", "size"), "key").join(points.select("row", "n", "odd"), "row")
+    open_members = workspace.materialize(open_members, "jaccard-open")
+    more = verified(possible(near_across(open_members, threshold)), texts, width, threshold)
     return rows, links.union(more)
 
 
@@ -286,8 +354,11 @@ def drop_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     places = places.agg(F.max(F.col("row") == F.col("chosen")).alias("stays"), F.count(F.lit(1)).alias("times"))
     places = workspace.materialize(places.where("not stays or times > 1"), "jaccard-dropped")
     here = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
-    repeated = docs.join(places.where("stays"), here, "left_semi").withColumn("_key", text_key())
-    return docs.join(places, here, "left_anti").union(repeated.dropDuplicates(["doc_id", "_key"]).drop("_key"))
+    split = marked(docs, places.select(F.col("_key").alias("text_key")))
+    others, listed = split.where("not _listed").drop("_listed"), split.where("_listed").drop("_listed")
+    repeated = listed.join(places.where("stays"), here, "left_semi").withColumn("_key", text_key())
+    repeated = repeated.dropDuplicates(["doc_id", "_key"]).drop("_key")
+    return others.union(listed.join(places, here, "left_anti")).union(repeated)
 
 
 def similar_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
