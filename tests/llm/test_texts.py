@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -30,6 +31,26 @@ def test_encoding_keeps_odd_rows_and_columns(odd_documents, rank_file):
     assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in coded.collect())
 
 
+def test_large_batches_are_converted_a_few_values_at_a_time():
+    held, most = set(), 0
+
+    class Text(bytes):
+        def __del__(self):
+            held.discard(id(self))
+
+    def convert(value):
+        nonlocal most
+        made = Text(value or b"")
+        held.add(id(made))
+        most = max(most, len(held))
+        return made
+
+    values = pa.array([None, *(str(i) for i in range(5000))]).cast(pa.binary())
+    assert bpe.in_slices(convert, values).to_pylist() == [x or b"" for x in values.to_pylist()]
+    assert most <= bpe.SLICE * 2
+    assert bpe.in_slices(convert, values.slice(0, 0)).to_pylist() == []
+
+
 @pytest.mark.parametrize("size", [1, 2, 30, 200])
 def test_suffix_arrays_and_prefixes_match_sorting(size):
     rng = np.random.default_rng(size)

@@ -17,11 +17,12 @@ import base64
 import os
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,14 @@ SPACE = re.compile(r" (?=\S)")
 
 NEVER = 1 << 60
 
+#: Values of a column that are Python objects at one time.
+SLICE = 100
+
 
 class Codec:
     """Encoder and decoder of one vocabulary, given as the text of a rank file (base-64 token, rank)."""
 
-    def __init__(self, rank_file: str, units: int = 500_000, pairs: int = 250_000):
+    def __init__(self, rank_file: str, units: int = 100_000, pairs: int = 250_000):
         self.ranks = {base64.b64decode(t).decode("latin-1"): int(r) for t, r in map(str.split, rank_file.splitlines())}
         self.tokens = {r: t for t, r in self.ranks.items()}
         # All tokens' bytes in a row, and where each begins and how long it is.
@@ -46,10 +50,6 @@ class Codec:
         self.sizes[list(self.tokens)] = [len(t) for t in self.tokens.values()]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.joined = np.frombuffer("".join(self.tokens[r] for r in sorted(self.tokens)).encode("latin-1"), np.uint8)
-        self.automaton = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self.automaton.add_word(token, (len(token), rank))
-        self.automaton.make_automaton()
         self.split = regex.compile(PATTERN).findall
         self.halves = lru_cache(None)(self._halves)
         self.growth = lru_cache(None)(self._growth)
@@ -58,6 +58,15 @@ class Codec:
         self.shorter = lru_cache(None)(self._shorter)
         self.unit = lru_cache(units)(self._unit)
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Made when the first text is encoded; decoding needs none."""
+        automaton = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            automaton.add_word(token, (len(token), rank))
+        automaton.make_automaton()
+        return automaton
+
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -189,12 +198,17 @@ class Codec:
                 j += 1
 
 
-@lru_cache(2)
 def codec(rank_file: str) -> Codec:
-    """One codec per Python worker and vocabulary."""
+    """A new codec; each task makes its own, so that no Python worker keeps the memory of one for later stages."""
     return Codec(rank_file)
 
 
+def in_slices(convert: Callable[[str | bytes | None], bytes], values: pa.Array) -> pa.Array:
+    """``convert`` applied to each value, a few at a time, so that a large batch is never held as Python objects."""
+    parts = [values.slice(at, SLICE) for at in range(0, len(values), SLICE)]
+    return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(map(convert, x.to_pylist()), pa.binary()) for x in parts)])
+
+
 def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` plus the token ids of ``text`` as packed little-endian unsigned 32-bit integers; null counts as empty.
 
@@ -203,10 +217,11 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "toke
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
-    @F.pandas_udf("binary")
-    def run(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_ids = codec(shared.value).encode
-        return pd.Series([to_ids(t or "") for t in texts], dtype=object)
+        for texts in batches:
+            yield in_slices(lambda t: to_ids(t or ""), texts)
 
     return docs.withColumn(ids, run(text))
 
@@ -215,10 +230,11 @@ def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids", raw: str = "
     """``docs`` plus the bytes that the packed ``ids`` stand for; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
-    @F.pandas_udf("binary")
-    def run(packed: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_bytes = codec(shared.value).decode
-        return pd.Series([to_bytes(x or b"") for x in packed], dtype=object)
+        for packed in batches:
+            yield in_slices(lambda x: to_bytes(x or b""), packed)
 
     return docs.withColumn(raw, run(ids))
 

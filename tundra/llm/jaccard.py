@@ -34,6 +34,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,32 +133,30 @@ def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     The set's digest is not negative.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow batches are read a few rows at a time: as Python strings, all texts of one would take several times its memory.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(threshold)
         for b in batches:
             for at in range(0, len(b), 500):
-                part = b.iloc[at : at + 500]
-                sets = [shingles(t, width) for t in part["text"]]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"],
-                        "named": part["named"],
-                        "text_key": part["text_key"],
-                        "n": [len(s) for s in sets],
-                        "head": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets],
-                        "counts": [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets],
-                        "odd": [parities(s).tobytes() for s in sets],
-                        "keys": [index_keys(s, classes).view(np.int64) if len(s) else [] for s in sets],
-                    },
-                    index=part.index,
-                )
-
-    # A null among the ids would turn them into floats, which round large ones.
-    ids = [F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named")]
-    described = docs.select(*ids, "text", text_key().alias("text_key")).mapInPandas(
-        run, "doc_id long, named boolean, text_key binary, n long, head long, counts array<int>, odd binary, keys array<long>"
+                part = b.slice(at, 500)
+                sets = [shingles(t, width) for t in part["text"].to_pylist()]
+                columns = {
+                    "doc_id": part["doc_id"],
+                    "text_key": part["text_key"],
+                    "n": pa.array([len(s) for s in sets], pa.int64()),
+                    "head": pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64()),
+                    "counts": pa.array(
+                        [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32) for s in sets],
+                        pa.list_(pa.int32()),
+                    ),
+                    "odd": pa.array([parities(s).tobytes() for s in sets], pa.binary()),
+                    "keys": pa.array([index_keys(s, classes).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key")).mapInArrow(
+        run, "doc_id long, text_key binary, n long, head long, counts array<int>, odd binary, keys array<long>"
     )
-    return described.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
 
 
 def text_key() -> Column:
