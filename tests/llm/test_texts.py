@@ -31,6 +31,11 @@ def test_encoding_keeps_odd_rows_and_columns(odd_documents, rank_file):
     assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in coded.collect())
 
 
+def test_texts_are_encoded_once_however_often_their_ids_are_used(odd_documents, rank_file):
+    plan = bpe.token_digests(odd_documents, rank_file)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"run\(text#", plan)) == 1
+
+
 def test_large_batches_are_converted_a_few_values_at_a_time():
     held, most = set(), 0
 

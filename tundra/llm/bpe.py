@@ -223,7 +223,8 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "toke
         for texts in batches:
             yield in_slices(lambda t: to_ids(t or ""), texts)
 
-    return docs.withColumn(ids, run(text))
+    # Spark repeats a deterministic function in every column made from its result, so each text would be encoded again.
+    return docs.withColumn(ids, run.asNondeterministic()(text))
 
 
 def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids", raw: str = "decoded") -> DataFrame:
