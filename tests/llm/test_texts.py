@@ -101,6 +101,16 @@ def test_lines_that_repeat_at_once_match_brute_force(spark):
     assert [bytes(r["kept"]) for r in sorted(rows)] == removed_by_brute_force(texts)
 
 
+def test_texts_are_cut_by_one_python_worker_per_task(spark, capsys):
+    # Made-up texts: the shared bytes begin inside the first character of both.
+    shared = "".join(random.Random(5).choices("abcdefgh ", k=250))
+    left = repeats.drop_repeats(spark.createDataFrame([(1, "é" + shared), (2, "ũ" + shared), (3, "é"), (4, None)], "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == [(1, ""), (2, ""), (3, "é"), (4, "")]
+    capsys.readouterr()
+    left.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("ArrowEvalPython") == 1
+
+
 def components_by_brute_force(texts, width, percent):
     sets = {}
     for i, text in texts.items():

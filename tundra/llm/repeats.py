@@ -171,31 +171,36 @@ def crowded(pieces: DataFrame) -> DataFrame:
     return each.join(often, "string").select("anchor", "content", "at", F.lit(1).alias("n"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``docs`` plus ``kept`` (the bytes of ``text`` that stay), ``n_removed`` and ``n_spans`` (removed runs).
 
     Texts are judged on the input as UTF-8 bytes, and every copy of a repeated
     string goes, the first too. Null counts as empty. Rows are told apart by id
     and text; equal rows are copies of each other and lose the same bytes.
+    With ``as_text``, ``kept`` is a string; characters cut in two by a removal go
+    as a whole.
     """
     key = F.xxhash64("doc_id", "text")
     found = repeated_strings(docs.select(key.alias("doc"), "text"))
     by_doc = found.distinct().groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
 
-    @F.pandas_udf("struct<kept: binary, n_removed: long, n_spans: long>")
+    # A function of its own for the conversion would take a second Python worker per task, which stays for later stages.
+    kind, finish = ("string", lambda kept: kept.decode("utf-8", "ignore")) if as_text else ("binary", bytes)
+
+    @F.pandas_udf(f"struct<kept: {kind}, n_removed: long, n_spans: long>")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         out = []
         for text, spans in zip(texts, places):
             raw = (text or "").encode()
             if spans is None or not len(spans):
-                out.append((raw, 0, 0))
+                out.append((finish(raw), 0, 0))
                 continue
             edges = np.zeros(len(raw) + 1, np.int64)
             np.add.at(edges, [r["start"] for r in spans], 1)
             np.add.at(edges, [r["start"] + r["n"] - 1 + SPAN for r in spans], -1)
             gone = np.cumsum(edges[:-1]) > 0
             begins = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
-            out.append((np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(gone.sum()), begins))
+            out.append((finish(np.frombuffer(raw, np.uint8)[~gone].tobytes()), int(gone.sum()), begins))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
     marked = docs.withColumn("_doc", key).join(by_doc, "_doc", "left")
@@ -204,13 +209,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings removed from ``text``; characters cut in two by a removal go as a whole."""
-
-    @F.pandas_udf("string")
-    def as_text(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    left = without_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
-    return left.select(*[as_text("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    left = without_repeats(docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text"), as_text=True)
+    return left.select(*[F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def repeat_removal(docs: DataFrame) -> DataFrame:
