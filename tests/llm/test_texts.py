@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from tundra import workspace
 from tundra.llm import bpe, chat, jaccard, mixing, repeats, suffixes, topk
 
 
@@ -93,6 +95,37 @@ def test_repeats_match_brute_force(odd_documents, monkeypatch, crowd):
     assert repeats.drop_repeats(odd_documents).columns == odd_documents.columns
 
 
+def test_copies_of_a_passage_are_found_stretch_by_stretch(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 0)
+    # Made-up texts: one passage with two different ends, thirty copies of each.
+    rng = random.Random(8)
+    passage, *ends = ("".join(rng.choices("abcdefgh ", k=600)) for _ in range(3))
+    texts = [passage + ends[i % 2] for i in range(60)]
+    found = repeats.repeated_strings(spark.createDataFrame(list(enumerate(texts)), "doc long, text string"))
+    rows = {r["doc"]: r["count"] for r in found.groupBy("doc").count().collect()}
+    # The ends of repeats are listed string by string, but for the first copy of each text only.
+    assert all(rows[i] == len(repeats.stretches(texts[i].encode())[0]) for i in range(2, 60))
+
+
+def test_tables_between_steps_are_removed(spark, odd_documents):
+    folder = Path(workspace.shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    left = repeats.drop_repeats(jaccard.drop_similar(odd_documents))
+    names = {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before}
+    assert not names & {"jaccard-index", "jaccard-members", "jaccard-sets", "jaccard-points", "stretches", "shared-stretches", "stretch-bytes"}
+    assert left.count() > 0
+
+
+@pytest.mark.parametrize("sizes", [(5_000, 5_000), (5_000, 4_000), (3, 3)])
+def test_fine_parities_bound_the_difference_of_large_sets_closely(sizes):
+    rng = np.random.default_rng(4)
+    a, b = (rng.integers(0, 1 << 63, size).astype(np.uint64) for size in sizes)
+    shared = min(sizes) * 2 // 3
+    b[:shared] = a[:shared]
+    differ, bound = sum(sizes) - 2 * shared, jaccard.fine_difference(*(jaccard.fine_parities(x).tobytes() for x in (a, b)))
+    assert 0.6 * differ <= bound <= differ
+
+
 def test_lines_that_repeat_at_once_match_brute_force(spark):
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcdefgh ", k=size)) + "\n" for size in (98, 99, 100, 101, 102)]

@@ -120,10 +120,26 @@ def index_keys(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
-def parities(found: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles in each of ``PARITIES`` groups is odd, as packed bits."""
-    group = ((found >> np.uint64(40)) % np.uint64(PARITIES)).astype(np.int64)
-    return np.packbits((np.bincount(group, minlength=PARITIES) & 1).astype(np.uint8))
+def parities(found: np.ndarray, groups: int = PARITIES) -> np.ndarray:
+    """Whether the number of shingles in each of ``groups`` groups is odd, as packed bits."""
+    group = ((found >> np.uint64(40)) % np.uint64(groups)).astype(np.int64)
+    return np.packbits((np.bincount(group, minlength=groups) & 1).astype(np.uint8))
+
+
+def fine_parities(found: np.ndarray) -> np.ndarray:
+    """Parities of at least twice as many groups as the set has shingles; their number is a power of two."""
+    return parities(found, max(64, 1 << (2 * len(found) - 1).bit_length()))
+
+
+def fine_difference(a: bytes, b: bytes) -> int:
+    """The least number of shingles that two sets with these fine parities differ in.
+
+    The longer parities are folded to the length of the shorter ones.
+    """
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(odd.reshape(-1, size)) for odd in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def describe(docs: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -192,14 +208,20 @@ def reaches(overlap, a, b, threshold: float):
 def verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], width: int, threshold: float) -> DataFrame:
     """Those of ``pairs`` (src, dst) that are linked, compared on the whole sets of their texts.
 
-    ``texts`` gives (row, text) for a table of rows.
+    ``texts`` gives (row, text) for a table of rows. Sets are sent to each of their pairs, so fine parities,
+    which take a thirtieth to a fifteenth of a set's bytes, rule out most others first.
     """
     pairs = workspace.materialize(pairs.distinct(), "jaccard-pairs")
     rows = pairs.select(F.col("src").alias("row")).union(pairs.select("dst")).distinct()
 
-    @F.pandas_udf("binary")
-    def as_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingles(t, width).tobytes())
+    @F.pandas_udf("struct<s: binary, n: long, odd: binary>")
+    def as_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, width) for t in texts]
+        return pd.DataFrame({"s": [s.tobytes() for s in sets], "n": [len(s) for s in sets], "odd": [fine_parities(s).tobytes() for s in sets]})
+
+    @F.pandas_udf("long")
+    def differ(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([fine_difference(x, y) for x, y in zip(a, b)], dtype="int64")
 
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -210,10 +232,19 @@ def verified(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], width: i
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    sets = workspace.materialize(texts(rows).select("row", as_set("text").alias("s")), "jaccard-sets")
-    side = lambda name: sets.select(F.col("row").alias(name), F.col("s").alias(f"{name}_set"))
-    both = pairs.join(side("src"), "src").join(side("dst"), "dst")
-    return both.where(linked("src_set", "dst_set")).select("src", "dst")
+    sets = workspace.materialize(texts(rows).select("row", as_set("text").alias("set")).select("row", "set.*"), "jaccard-sets")
+
+    def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+        side = lambda name: sets.select(F.col("row").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+        return pairs.join(side("src"), "src").join(side("dst"), "dst")
+
+    a, b = F.col("src_n"), F.col("dst_n")
+    overlap = F.floor((a + b - differ("src_odd", "dst_odd")) / 2)
+    near = joined(pairs, "n", "odd").where(reaches(overlap, a, b, threshold)).select("src", "dst")
+    near = workspace.materialize(near, "jaccard-near")
+    links = workspace.materialize(joined(near, "s").where(linked("src_s", "dst_s")).select("src", "dst"), "jaccard-links")
+    workspace.discard(pairs, sets, near)
+    return links
 
 
 def near_in_shard(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -264,7 +295,7 @@ def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFra
     """
     described = workspace.materialize(describe(docs, width, threshold).withColumn("row", F.monotonically_increasing_id()), "jaccard-index")
     own = F.when(F.col("n") > 0, F.col("head")).otherwise(-1 - F.col("row"))
-    rows = described.select("row", "doc_id", "text_key", "n", own.alias("head"))
+    rows = workspace.materialize(described.select("row", "doc_id", "text_key", "n", own.alias("head")), "jaccard-rows")
     known = described.where("n > 0").drop("row").withColumnRenamed("head", "row")
     # The holders of a key are counted and looked up where the key's entries are, so these are shuffled once.
     entries = known.select("row", F.explode("keys").alias("key")).repartition("key")
@@ -277,6 +308,7 @@ def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFra
 
     points = known.select("row", "n", "counts", "odd").join(nodes.withColumnRenamed("id", "row"), "row")
     points = workspace.materialize(points.dropDuplicates(["row"]), "jaccard-points")
+    workspace.discard(described)
     overlap = F.expr("aggregate(zip_with(a_counts, b_counts, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
 
     @F.pandas_udf("long")
@@ -300,7 +332,7 @@ def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFra
         found = found.join(keys.select("text_key"), "text_key", "left_semi")
         return keys.join(found.dropDuplicates(["text_key"]), "text_key").select("row", "text")
 
-    links = workspace.materialize(verified(possible(star), texts, width, threshold), "jaccard-links")
+    links = verified(possible(star), texts, width, threshold)
     parts = workspace.materialize(connected_components(nodes, links), "jaccard-parts")
 
     # Each key's first member has met the others by now, and keys with the same members need to be seen once.
@@ -312,6 +344,7 @@ def similar_rows(docs: DataFrame, width: int, threshold: float) -> tuple[DataFra
     open_members = placed.join(split.select("key", "size"), "key").join(points.select("row", "n", "odd"), "row")
     open_members = workspace.materialize(open_members, "jaccard-open")
     more = verified(possible(near_across(open_members, threshold)), texts, width, threshold)
+    workspace.discard(members, star, points, parts, open_members)
     return rows, links.union(more)
 
 

@@ -36,6 +36,7 @@ SHARD_BYTES = 1_000_000
 CROWD = 2_000
 
 STRETCH = "doc long, start int, size int, anchor long, content long"
+FOUND = "doc long, start int, n int"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -102,7 +103,7 @@ def runs(places: np.ndarray) -> list[tuple[int, int]]:
 
 
 def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """(anchor, content, at, n): the runs of strings of each stretch that also start elsewhere in the shard.
+    """(doc, start, n): the runs of strings of each stretch that also start elsewhere in the shard.
 
     The stretches are joined with a zero between them, so no shared string crosses from one to the next.
     """
@@ -119,10 +120,10 @@ def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
     repeated = long.copy()
     repeated[order[:-1][long[order[1:]]]] = True
     out = []
-    for anchor, content, a, r in zip(shard["anchor"], shard["content"], begins, raw):
+    for doc, start, a, r in zip(shard["doc"], shard["start"], begins, raw):
         places = np.flatnonzero((repeated & whole)[a : a + len(r)])
-        out += [(anchor, content, at, n) for at, n in runs(places)]
-    return pd.DataFrame(out, columns=["anchor", "content", "at", "n"])
+        out += [(doc, start + at, n) for at, n in runs(places)]
+    return pd.DataFrame(out, columns=["doc", "start", "n"])
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -130,6 +131,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     every = workspace.materialize(find_stretches(docs), "stretches")
     shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
     near = workspace.materialize(every.join(shared, "anchor"), "shared-stretches")
+    workspace.discard(every)
     kinds = near.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "start", "size")).alias("first")
     )
@@ -142,19 +144,24 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         raws = (t.encode() for t in texts)
         return pd.Series([[raw[p["start"] : p["start"] + p["size"] + SPAN - 1] for p in ps] for raw, ps in zip(raws, parts)])
 
-    wanted = single.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "anchor", "content", "kinds")).alias("parts"))
+    wanted = single.groupBy("doc").agg(F.collect_list(F.struct("doc", "start", "size", "anchor", "content", "kinds")).alias("parts"))
     texts = docs.select("doc", "text").join(wanted, "doc")
     pieces = texts.select("parts", cut("text", "parts").alias("raws")).select(F.inline(F.arrays_zip("parts", "raws")))
-    pieces = workspace.materialize(pieces.select("parts.anchor", "parts.content", "parts.kinds", F.col("raws").alias("raw")), "stretch-bytes")
+    pieces = pieces.select(*[f"parts.{c}" for c in ("doc", "start", "anchor", "content", "kinds")], F.col("raws").alias("raw"))
+    pieces = workspace.materialize(pieces, "stretch-bytes")
 
     total = pieces.agg(F.sum(F.length("raw"))).first()[0] or 0
     shards = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_BYTES + 1))
-    found = "anchor long, content long, at int, n int"
-    sorted_apart = pieces.where(F.col("kinds") <= CROWD).groupBy(shards.alias("shard")).applyInPandas(repeated_in_shard, found)
+    sorted_apart = pieces.where(F.col("kinds") <= CROWD).groupBy(shards.alias("shard")).applyInPandas(repeated_in_shard, FOUND)
     ends = sorted_apart.union(crowded(pieces.where(F.col("kinds") > CROWD).dropDuplicates(["anchor", "content"])))
 
-    copied = kinds.where("times > 1").select("anchor", "content", F.lit(0).alias("at"), F.col("first.size").alias("n"))
-    return near.join(copied.union(ends), ["anchor", "content"]).select("doc", (F.col("start") + F.col("at")).alias("start"), "n")
+    # All stretches but those of a kind of their own are copies. Places tell them apart, so a passage with many copies is spread out.
+    alone = kinds.where("times = 1").select("first.*", F.lit(True).alias("alone"))
+    places = near.select("doc", "start", "size", F.lit(False).alias("alone")).union(alone).groupBy("doc", "start", "size")
+    copied = places.agg(F.max("alone").alias("alone")).where("not alone").select("doc", "start", F.col("size").alias("n"))
+    found = workspace.materialize(copied.union(ends), "repeated-strings")
+    workspace.discard(near, kinds, pieces)
+    return found
 
 
 def crowded(pieces: DataFrame) -> DataFrame:
@@ -162,13 +169,13 @@ def crowded(pieces: DataFrame) -> DataFrame:
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for anchor, content, raw in zip(b["anchor"], b["content"], b["raw"]):
+            for doc, start, raw in zip(b["doc"], b["start"], b["raw"]):
                 hashes = mixed(string_hashes(np.frombuffer(raw, np.uint8), SPAN)).view(np.int64)
-                yield pd.DataFrame({"anchor": anchor, "content": content, "at": np.arange(len(hashes)), "string": hashes})
+                yield pd.DataFrame({"doc": doc, "start": start + np.arange(len(hashes)), "string": hashes})
 
-    each = pieces.select("anchor", "content", "raw").mapInPandas(strings, "anchor long, content long, at int, string long")
+    each = pieces.select("doc", "start", "raw").mapInPandas(strings, "doc long, start int, string long")
     often = each.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string")
-    return each.join(often, "string").select("anchor", "content", "at", F.lit(1).alias("n"))
+    return each.join(often, "string").select("doc", "start", F.lit(1).alias("n"))
 
 
 def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:

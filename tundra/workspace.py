@@ -11,8 +11,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tundra.sources import fs
+
+#: The folder of each table that ``materialize`` has written and returned in this run.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,4 +48,12 @@ def materialize(df, name: str):
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of ``tables``, which ``materialize`` returned in this run and no later job reads."""
+    for table in tables:
+        fs.delete_own(table.sparkSession, _written.pop(table))
