@@ -267,3 +267,24 @@ def test_nearest_in_and_around_a_dense_cluster(spark):
     pts_df = spark.createDataFrame(pts + [(float("nan"), 1.0)], "lat double, lon double")
     got = nearest(pts_df, spark.createDataFrame(tgts, "tid string, lat double, lon double"), "tid").collect()
     assert {(r.lat, r.lon): r.tid for r in got} == {p: min((hv(*p, a, b), t) for t, a, b in tgts)[1] for p in pts}
+
+
+def test_nearest_rules_out_cubes_without_gathering_them(spark, monkeypatch):
+    from tundra import workspace
+
+    plans = {}
+    written = workspace.materialize
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(workspace, "materialize", noted)
+    rng = random.Random(17)
+    # Made-up places: enough for several levels of cubes, an id at two positions, and rows without a position.
+    tgts = [(i, *p) for i, p in enumerate(random_points(rng, 3000))] + [(5, 12.0, 34.0), (6, None, 1.0), (7, 1.0, None)]
+    pts = random_points(rng, 60, clustered=True)
+    points = spark.createDataFrame([*pts, *pts[:20], (None, 3.0), (3.0, None)], "lat double, lon double")
+    got = nearest(points, spark.createDataFrame(tgts, "tid long, lat double, lon double"), "tid").collect()
+    assert sorted((r.lat, r.lon, r.tid) for r in got) == sorted((*p, min((hv(*p, a, b), t) for t, a, b in tgts if None not in (a, b))[1]) for p in pts)
+    assert "collect_list" not in plans["nearest"]

glacier_reverse_geocode: rule out far cubes before rows are shuffled and sorted

Symptom: the search for each glacier's nearest place spilled to disk, because every cube a point met was gathered into a list per point before any was dropped.
Evidence: on 606,000 glaciers and 80,000 places (a 100-fold copy, 6 cores, 5.4 GB heap) the list aggregation spilled 1,220 MB to disk (7,342 MB in memory), and the last sort held 361 MB in one task.
Fix: each point carries the distance of the closest target it knows of; cubes and targets further away are dropped right after each join, and a window takes the place of the lists.
Effect: at 1 GB of input CPU 546 -> 353 s, shuffle 1.40 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 211 -> 229 MB; at 6 GB of input CPU 2049 -> 983 s, shuffle 10.05 -> 5.02 GB, spill 13.67 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 64 -> 14 s, peak JVM execution memory of a task 975 -> 438 MB; with hot keys, at 1 GB of input CPU 447 -> 393 s, shuffle 1.40 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 211 -> 229 MB.

@@ -26,7 +26,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tundra import workspace
@@ -90,16 +90,14 @@ def _near() -> Column:
     return F.sqrt(outside[0] * outside[0] + outside[1] * outside[1] + outside[2] * outside[2])
 
 
-def _far() -> Column:
-    """One target of the row's cube is as close to its point as this."""
-    return chord(F.col("px"), F.col("py"), F.col("pz"), F.col("one.x"), F.col("one.y"), F.col("one.z"))
+def _far(one: Column) -> Column:
+    """How far the row's point is from ``one`` target of a cube."""
+    return chord(F.col("px"), F.col("py"), F.col("pz"), one["x"], one["y"], one["z"])
 
 
 def _promising(seen: DataFrame) -> DataFrame:
-    """Those rows of ``seen`` (a point, cube, near, far) whose cube may hold the point's nearest target."""
-    by_point = seen.groupBy(*POINT).agg(F.min("far").alias("known"), F.collect_list(F.struct("cube", "near", "far")).alias("cubes"))
-    each = by_point.select(*POINT, "known", F.inline("cubes"))
-    return each.where(F.col("near") <= F.col("known") * (1 + EDGE_MARGIN) + EDGE_MARGIN).drop("known")
+    """Those rows of ``seen`` whose cube or target may be as near to the row's point as the closest target known to it."""
+    return seen.where(F.col("near") <= F.col("known") * (1 + EDGE_MARGIN) + EDGE_MARGIN)
 
 
 def target_cubes(targets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +121,7 @@ def target_cubes(targets: DataFrame) -> tuple[DataFrame, DataFrame]:
     parents = every.where("split").select(F.col("cube").alias("parent"))
     tree = every.where("level = 0").unionByName(every.where("level > 0").join(parents, "parent", "left_semi"))
     lowest = tree.where("not split").select("cube")
-    return tree, places.join(lowest, "cube", "left_semi").select("cube", "tid", "tlat", "tlon")
+    return tree, places.join(lowest, "cube", "left_semi").select("cube", "tid", "tlat", "tlon", "tx", "ty", "tz")
 
 
 def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id") -> DataFrame:
@@ -152,20 +150,27 @@ def nearest(points: DataFrame, targets: DataFrame, target_id: str = "target_id")
     if not top:
         return walk.limit(0).select("lat", "lon", F.lit(None).cast(tgt.schema["tid"].dataType).alias(target_id), F.lit(0.0).alias("distance_km"))
     corner = lambda c: F.struct(*[F.lit(c[a]).alias(a) for a in "xyz"])
-    highest = F.array(*[F.struct(F.lit(r["cube"]).alias("cube"), *[corner(r[k]).alias(k) for k in ("low", "high", "one")]) for r in top])
-    walk = _promising(walk.select(*POINT, F.inline(highest)).select(*POINT, "cube", _near().alias("near"), _far().alias("far")))
+    highest = F.array(*[F.struct(F.lit(r["cube"]).alias("cube"), *[corner(r[k]).alias(k) for k in ("low", "high")]) for r in top])
+    # Never NULL (no chord is longer than 2), or Spark would look for NULLs first and work out the distances twice;
+    # and a step of its own, or they would be worked out again for each cube.
+    known = F.coalesce(F.array_min(F.array(*[_far(corner(r["one"])) for r in top])), F.lit(2.0))
+    walk = walk.withColumn("known", known).select(*POINT, "known", F.inline(highest))
+    walk = _promising(walk.select(*POINT, "cube", _near().alias("near"), "known"))
     for _ in range(0 if splits is None else splits + 1):
         deeper = walk.join(inside, F.col("cube") == F.col("parent"), "left")
-        split = F.col("inner").isNotNull()
-        walk = _promising(
+        # What a point knows from the level above rules out most cubes before the rows are shuffled and sorted by point.
+        seen = _promising(
             deeper.select(
                 *POINT,
                 F.coalesce("inner", "cube").alias("cube"),
-                F.when(split, _near()).otherwise(F.col("near")).alias("near"),
-                F.when(split, _far()).otherwise(F.col("far")).alias("far"),
+                F.when(F.col("inner").isNotNull(), _near()).otherwise(F.col("near")).alias("near"),
+                F.least("known", _far(F.col("one"))).alias("known"),
             )
         )
-    met = walk.select("lat", "lon", "cube").join(members, "cube")
+        walk = _promising(seen.withColumn("known", F.min("known").over(Window.partitionBy("lat", "lon"))))
+    # Only the few targets that can still be the nearest are sorted by point.
+    apart = chord(*[F.col(c) for c in ("px", "py", "pz", "tx", "ty", "tz")])
+    met = _promising(walk.join(members, "cube").withColumn("near", apart))
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("tlat"), F.col("tlon"))
     best = met.groupBy("lat", "lon").agg(F.min(F.struct(distance.alias("d"), "tid")).alias("b"))
     return workspace.materialize(best.select("lat", "lon", F.col("b.tid").alias(target_id), F.col("b.d").alias("distance_km")), "nearest")
