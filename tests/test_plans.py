@@ -78,3 +78,31 @@ def test_unpivot_equals_union_of_projections(spark, sf):
     assert rows_of(vehicles.vehicles_long(v)) == rows_of(reduce(lambda a, b: a.unionByName(b), projections))
     text = plan_text(vehicles.vehicles_long(v))
     assert text.count("vehicles.parquet") == 1
+
+
+def test_glacier_report_finds_countries_without_gathering_cubes(spark, monkeypatch):
+    from tundra import schemas, workspace
+    from tundra.plans import geo
+
+    plans = {}
+    written = workspace.materialize
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(workspace, "materialize", noted)
+    # Made-up glaciers: an exact repeat counts twice, one without a position is left out, one has no date.
+    column = {f.name: f.dataType for f in schemas.GLACIERS}
+    rows = [("a", 10.0, 20.0, "20010101", 2.0), ("a", 10.0, 20.0, "20010101", 2.0), ("b", 10.5, 20.5, "20019999", 5.0),
+            ("c", None, 20.0, "20010101", 99.0), ("d", -40.0, 170.0, None, 7.0)]
+    known = spark.createDataFrame(rows, "RGIId string, CenLat double, CenLon double, BgnDate string, Area double")
+    glaciers = known.select(*[(F.col(c) if c in known.columns else F.lit(None)).cast(t).alias(c) for c, t in column.items()])
+    # Places in two countries; so many in the first that its cubes are split.
+    places = spark.createDataFrame(
+        [(i, f"P{i}", 10 + i / 500, 20 + i / 500, "North") for i in range(300)] + [(999, "Q", -41.0, 171.0, "South")], schemas.PLACES
+    )
+    report = geo.country_year_report(glaciers, places).select("Country", "Year", "Area").collect()
+    assert sorted(map(tuple, report), key=str) == [("North", "2001", 3.0), ("South", None, 7.0)]
+    # The cubes around a glacier are compared one by one, not gathered in a list first.
+    assert "collect_list" not in plans["nearest"]
